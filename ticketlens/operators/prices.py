@@ -342,3 +342,19 @@ def tier_prices_by_insert(spark, section_prices: DataFrame, tier_rules: DataFram
     if table is None:
         table = store.replace(name, tier_prices(section_prices, tier_rules))
     return table
+
+
+def price_report(statistics: DataFrame, games: DataFrame, key: str) -> DataFrame:
+    """Report rows: game label, days out, section key, mean and deviation, teams, count."""
+    labels = distinct_games(games).select("event_id", C.game_id("event_date", "description").alias("game_id"))
+    return statistics.join(labels, "event_id", "inner").select(
+        "event_id", "game_id", "days_out", key, "avg_price", "price_stdev", "away_team", "home_team", "count"
+    )
+
+
+PREVIEW_ORDER = ["event_id", "query_time", "row_index", "section", "seats", "row", "zone", "price", "game_index"]
+
+
+def preview_rows(joined: DataFrame, n: int) -> DataFrame:
+    """First ``n`` rows in a total order (NULLs first; text by code point): a bounded top-k."""
+    return joined.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
