@@ -216,9 +216,11 @@ def raw_section_prices(listings: DataFrame) -> DataFrame:
         .groupBy("event_id", "_key")
         .agg(
             F.min("section").alias("section"),
-            F.avg(F.col("price")).cast("double").alias("avg_price"),
+            F.sum(C.price_cents("price")).alias("_s"),
             F.count("price").alias("count"),
         )
+        # Exact cent sum, one division: the double nearest to the true mean.
+        .withColumn("avg_price", F.when(F.col("count") > 0, F.col("_s").cast("double") / (F.col("count") * 100.0)))
         .select("section", "event_id", "avg_price", "count")
     )
 
