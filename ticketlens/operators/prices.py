@@ -103,20 +103,19 @@ def _section_key(key: str, category_mode: str) -> Column:
     raise ValueError(f"unknown section key {key!r}")
 
 
-def section_statistics(
+def partial_statistics(
     listings: DataFrame,
-    games: DataFrame,
     key: str = "section_number",
     category_mode: str = "round",
     price_is_numeric: bool = False,
 ) -> DataFrame:
-    """Price statistics per event_id, section key and days out (inner join to games).
+    """Combinable statistics (n, s, q, lo, hi) per event_id, section key and snapshot date.
 
-    ``listings`` carries the stored price text unless ``price_is_numeric`` is set,
-    in which case ``price`` is already DECIMAL(12,2) (rows from the response ingest).
+    Sums are exact, so partials of disjoint row sets merge into exactly the partial
+    of their union (``merge_partials``); this is what incremental refreshes store.
     """
     price = F.col("price") if price_is_numeric else C.parse_price("price")
-    per_day = (
+    return (
         listings.select(
             "event_id",
             _section_key(key, category_mode).alias(key),
@@ -126,14 +125,51 @@ def section_statistics(
         .groupBy("event_id", key, "query_date")
         .agg(*_sum_stats(F.col("price")))
     )
-    joined = per_day.join(game_teams(games), "event_id", "inner").withColumn(
+
+
+def merge_partials(*partials: DataFrame, key: str = "section_number") -> DataFrame:
+    """Combine partial statistics of the same groups from several row sets."""
+    out = partials[0]
+    for p in partials[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("event_id", key, "query_date").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+    )
+
+
+def statistics_from_partials(partials: DataFrame, games: DataFrame, key: str = "section_number",
+                             keep_query_date: bool = False) -> DataFrame:
+    """Finish partial statistics into rounded statistics per game, key and days out.
+
+    For one game the snapshot date maps one-to-one onto days out, so each partial
+    row is one output row; the join brings in the game date and teams.
+    """
+    joined = partials.join(game_teams(games), "event_id", "inner").withColumn(
         "days_out", C.days_out("event_date", "query_date")
     )
+    extra = ["query_date"] if keep_query_date else []
     return finish_stats(joined).select(
-        *STAT_COLUMNS, key, "event_id", "days_out", "count", "away_team", "home_team"
+        *STAT_COLUMNS, key, "event_id", "days_out", "count", "away_team", "home_team", *extra
     )
 
 
+def section_statistics(
+    listings: DataFrame,
+    games: DataFrame,
+    key: str = "section_number",
+    category_mode: str = "round",
+    price_is_numeric: bool = False,
+) -> DataFrame:
+    """Price statistics per event_id, section key and days out (inner join to games).
+
+    ``listings`` carries the stored price text unless ``price_is_numeric`` is set,
+    in which case ``price`` is already DECIMAL(12,2) (rows from the response ingest).
+    """
+    partials = partial_statistics(listings, key, category_mode, price_is_numeric)
+    return statistics_from_partials(partials, games, key)
+
+
 def price_curve(listings: DataFrame, games: DataFrame, price_is_numeric: bool = False) -> DataFrame:
     """Statistics per game, parsed section number and days out (the flagship table)."""
     return section_statistics(listings, games, "section_number", price_is_numeric=price_is_numeric)

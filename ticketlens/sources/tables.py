@@ -24,8 +24,12 @@ class TableSource:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
 
+    @staticmethod
+    def file_name(name: str) -> str:
+        return f"{name}.parquet"
+
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{self.file_name(name)}"
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
