@@ -41,8 +41,8 @@ def earlier_ids(store: TableStore, ids_table: str, batch_id: int) -> DataFrame |
 
 def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream of Parquet files in ``source_dir``."""
-    reader = spark.readStream.schema(schemas.RESPONSES)
+    """Landed responses as a stream of Parquet files anywhere under ``source_dir``."""
+    reader = spark.readStream.schema(schemas.RESPONSES).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
