@@ -63,9 +63,22 @@ def parse_body(body: Column) -> Column:
     return F.from_xml(body, DOC_SCHEMA, XML_OPTIONS)
 
 
+def unique_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
+    """Responses (of one kind), a repeated response_id once; repeats are exact copies.
+
+    Copies are dropped before any body is parsed, with a map-side partial
+    de-duplication, so even a response landed a huge number of times is parsed
+    once and never gathers its copies in one task; the shuffle also spreads the
+    parsing over all tasks when the landed files are few.
+    """
+    if kind is not None:
+        responses = responses.where(F.col("kind") == kind)
+    return responses.dropDuplicates(["response_id"])
+
+
 def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
-    """Responses of one kind with their parsed body: status, documents (NULL unless well-formed)."""
-    parsed = responses.where(F.col("kind") == kind).withColumn("_x", parse_body(F.col("body")))
+    """Distinct responses of one kind with their parsed body: failure reason, or the documents."""
+    parsed = unique_responses(responses, kind).withColumn("_x", parse_body(F.col("body")))
     status = (
         F.when(F.col("body").isNull(), F.lit(REASON_FAILED))
         .when(F.col("_x._corrupt_record").isNotNull() | F.col("_x").isNull(), F.lit(REASON_MALFORMED))
@@ -87,15 +100,14 @@ def listing_complete(doc: Column) -> Column:
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """Typed listing rows of well-formed responses: one per complete document.
 
-    row_index is the position among the response's complete documents; a
-    repeated response_id is one response.
+    row_index is the position among the response's complete documents.
     """
     complete = parsed.where(F.col("failure").isNull()).select(
         "response_id", "event_id", "fetched_at",
         F.posexplode(F.filter("docs", listing_complete)).alias("row_index", "d"),
     )
     fields = {out: element_text(F.col("d"), tag, name) for tag, name, out in LISTING_ELEMENTS}
-    rows = complete.select(
+    return complete.select(
         "response_id",
         "event_id",
         F.col("fetched_at").alias("query_time"),
@@ -106,7 +118,6 @@ def listing_rows(parsed: DataFrame) -> DataFrame:
         C.truncate_field(fields["zone"]).alias("zone"),
         C.truncate_field(fields["row"]).alias("row"),
     )
-    return rows.dropDuplicates(["response_id", "row_index"])
 
 
 def _document_rejects(parsed: DataFrame, complete) -> DataFrame:
@@ -127,8 +138,7 @@ def _response_rejects(parsed: DataFrame) -> DataFrame:
 
 def listing_rejects(parsed: DataFrame) -> DataFrame:
     """Failed fetches and malformed bodies (doc_position NULL) and incomplete documents."""
-    out = _response_rejects(parsed).unionByName(_document_rejects(parsed, listing_complete))
-    return out.dropDuplicates(["response_id", "doc_position"])
+    return _response_rejects(parsed).unionByName(_document_rejects(parsed, listing_complete))
 
 
 def game_complete(doc: Column) -> Column:
@@ -151,7 +161,7 @@ def game_rows(parsed: DataFrame) -> DataFrame:
         "response_id", "fetched_at", F.posexplode("docs").alias("doc_position", "d")
     )
     d = F.col("d")
-    out = docs.where(game_complete(d)).select(
+    return docs.where(game_complete(d)).select(
         "response_id",
         F.col("doc_position").cast("bigint").alias("doc_position"),
         "fetched_at",
@@ -160,13 +170,11 @@ def game_rows(parsed: DataFrame) -> DataFrame:
         C.truncate_field(element_text(d, "str", "description")).alias("description"),
         _genre_ids(d).alias("ancestor_genre_ids"),
     )
-    return out.dropDuplicates(["response_id", "doc_position"])
 
 
 def game_rejects(parsed: DataFrame) -> DataFrame:
     """Failed or malformed catalog responses and incomplete game documents."""
-    out = _response_rejects(parsed).unionByName(_document_rejects(parsed, game_complete)).drop("event_id")
-    return out.dropDuplicates(["response_id", "doc_position"])
+    return _response_rejects(parsed).unionByName(_document_rejects(parsed, game_complete)).drop("event_id")
 
 
 def results_header_count(body: Column) -> Column:
@@ -189,8 +197,8 @@ def results_header_count(body: Column) -> Column:
 
 
 def news_pages(responses: DataFrame) -> DataFrame:
-    """News responses with the hit count read from each page (NULL when unreadable)."""
-    return responses.where(F.col("kind") == "news").select(
+    """Distinct news responses with the hit count read from each page (NULL when unreadable)."""
+    return unique_responses(responses, "news").select(
         "response_id", "team", "fetched_at", F.col("body").isNull().alias("_failed"),
         results_header_count(F.col("body")).alias("count"),
     )
@@ -205,7 +213,6 @@ def article_count_rows(pages: DataFrame, window_days: int = 10) -> DataFrame:
             (F.col("fetched_at") - F.make_dt_interval(F.lit(window_days))).alias("begin_time"),
             F.col("fetched_at").alias("end_time"),
         )
-        .dropDuplicates(["response_id"])
     )
 
 
@@ -214,16 +221,16 @@ def news_rejects(pages: DataFrame) -> DataFrame:
     return (
         pages.where(F.col("count").isNull())
         .select("response_id", "team", F.when(F.col("_failed"), REASON_FAILED).otherwise(REASON_NO_COUNT).alias("reason"))
-        .dropDuplicates(["response_id"])
     )
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per kind and fetch date: responses, failed fetches, unusable bodies, empty results, documents.
 
-    Each response is reduced to a few flags first (narrow), then repeated
-    response ids are dropped on those small rows, not on the bodies.
+    Repeated response ids are dropped before parsing; each response is then
+    reduced to a few flags and the flags are counted per kind and date.
     """
+    responses = unique_responses(responses)
     xml_kinds = responses.where(F.col("kind").isin("listings", "games")).select(
         "response_id", "kind", "fetched_at", "body", parse_body(F.col("body")).alias("_x")
     )
@@ -243,7 +250,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         F.lit(None).cast("boolean").alias("empty"),
         F.lit(None).cast("int").alias("documents"),
     )
-    flags = xml_flags.unionByName(news).dropDuplicates(["response_id"])
+    flags = xml_flags.unionByName(news)
     is_news = F.col("kind") == "news"
     return flags.groupBy("kind", "fetch_date").agg(
         F.count(F.lit(1)).alias("responses"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,24 +53,26 @@ def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None
 
 def exactly_once_writer(
     store: TableStore,
+    prepare: Callable[[DataFrame], DataFrame],
     outputs: Callable[[DataFrame], dict[str, DataFrame]],
     ids_table: str,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: skip known response ids, compute ``outputs`` for the
-    rest and write each output plus the batch's ids into that batch's folders."""
+    """A ``foreachBatch`` function: skip known response ids, ``prepare`` the rest once
+    (kept in memory and on disk for the several outputs), then write each output and
+    the batch's ids into that batch's folders."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         seen = earlier_ids(store, ids_table, batch_id)
         fresh = batch if seen is None else batch.join(seen, "response_id", "left_anti")
-        fresh = fresh.persist()
+        prepared = prepare(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for table, df in outputs(fresh).items():
+            for table, df in outputs(prepared).items():
                 df.write.mode("overwrite").parquet(batch_path(store, table, batch_id))
-            fresh.select("response_id").distinct().write.mode("overwrite").parquet(
+            prepared.select("response_id").distinct().write.mode("overwrite").parquet(
                 batch_path(store, ids_table, batch_id)
             )
         finally:
-            fresh.unpersist()
+            prepared.unpersist()
 
     return write_batch
 

@@ -11,13 +11,15 @@ from ticketlens.sources.tables import TableSource, TableStore
 from ticketlens.streaming import landing
 
 
-def _listing_outputs(batch: DataFrame) -> dict[str, DataFrame]:
-    parsed = R.parsed_responses(batch, "listings")
+def _parse_listings(batch: DataFrame) -> DataFrame:
+    return R.parsed_responses(batch, "listings")
+
+
+def _listing_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     return {"listing_history": R.listing_rows(parsed), "listing_rejects": R.listing_rejects(parsed)}
 
 
-def _news_outputs(batch: DataFrame) -> dict[str, DataFrame]:
-    pages = R.news_pages(batch)
+def _news_outputs(pages: DataFrame) -> dict[str, DataFrame]:
     return {"article_counts": R.article_count_rows(pages), "news_rejects": R.news_rejects(pages)}
 
 
@@ -27,7 +29,7 @@ def run_listing_stream(spark: SparkSession, source_dir: str, store: TableStore,
     stream = landing.response_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
         F.col("kind") == "listings"
     )
-    writer = landing.exactly_once_writer(store, _listing_outputs, "listing_ids")
+    writer = landing.exactly_once_writer(store, _parse_listings, _listing_outputs, "listing_ids")
     landing.run_available(stream, writer, store.path("_checkpoints/listing_stream"))
     return landing.read_log(store, "listing_history")
 
@@ -38,7 +40,7 @@ def run_news_stream(spark: SparkSession, source_dir: str, store: TableStore, fil
     stream = landing.response_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
         F.col("kind") == "news"
     )
-    writer = landing.exactly_once_writer(store, _news_outputs, "news_ids")
+    writer = landing.exactly_once_writer(store, R.news_pages, _news_outputs, "news_ids")
     landing.run_available(stream, writer, store.path("_checkpoints/news_stream"))
     return landing.read_log(store, "article_counts")
 
