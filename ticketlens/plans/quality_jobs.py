@@ -82,3 +82,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` joined listing rows in a total order."""
     src = TableSource(spark, data_dir)
     return prices.preview_rows(prices.listings_with_games(src.listings(), src.games()), n)
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each listing's cheapest asking price between consecutive priced snapshots."""
+    return quality.listing_price_changes(TableSource(spark, data_dir).listings())
