@@ -1,6 +1,8 @@
 """Storage jobs: round trips, refusal to overwrite, range scans, CSV and layout."""
 
+import contextlib
 import csv
+import io as io_text
 import glob
 import os
 
@@ -75,7 +77,10 @@ def test_partitioned_layout_prunes_dates(spark, scratch_dir):
     src = TableSource(spark, data_dir("sf0.001")).listings().withColumn("snapshot_date", F.to_date("query_time"))
     assert _bag(got) == _bag(src.select(*got.columns))
     one_day = got.select("snapshot_date").first()[0]
-    plan = got.where(F.col("snapshot_date") == F.lit(one_day))._jdf.queryExecution().executedPlan().toString()
+    buf = io_text.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.where(F.col("snapshot_date") == F.lit(one_day)).explain()
+    plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
     for path in glob.glob(os.path.join(scratch_dir, "listings_by_date", "snapshot_date=*", "*.parquet"))[:20]:
         ids = [r.event_id for r in spark.read.parquet(path).collect()]

@@ -177,7 +177,7 @@ def genre_ancestor_closure(genres: DataFrame, checkpoint_every: int = 8) -> Data
         )
         state = done.unionByName(advanced)
         rounds += 1
-        if rounds % checkpoint_every == 0:
+        if rounds % checkpoint_every == 0 and state.sparkSession.sparkContext.getCheckpointDir():
             state = state.checkpoint()
     result = state.join(genres.select("genre_id", "ancestor_genre_ids"), "genre_id")
     return result.select(

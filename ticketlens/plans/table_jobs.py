@@ -52,7 +52,7 @@ def export_games_csv(spark: SparkSession, data_dir: str, store: TableStore | Non
         "description",
     ).orderBy("index")
     folder = store.path("games_csv")
-    io.write_single_csv(spark, rows, folder, "games.csv")
+    io.write_single_csv(rows, folder)
     return io.read_csv(spark, folder, "index BIGINT, event_id BIGINT, event_date STRING, description STRING")
 
 

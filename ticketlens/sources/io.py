@@ -85,22 +85,15 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_single_csv(spark: SparkSession, df: DataFrame, folder: str, file_name: str) -> str:
-    """Write ``df`` in its current order as one CSV file ``folder/file_name`` with a header line.
+def write_single_csv(df: DataFrame, folder: str) -> str:
+    """Write ``df`` in its current order as one CSV file (one part file) in ``folder``,
+    with a header line.
 
     Fields holding a comma, a quote or a line break are quoted with inner quotes
     doubled; NULL is an empty field. One file means one writing task.
     """
     df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(base) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(folder + "/" + file_name)
-    if len(parts) == 1:
-        fs.rename(parts[0], target)
-    return folder + "/" + file_name
+    return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -33,11 +33,16 @@ def read_log(store: TableStore, table: str) -> DataFrame | None:
     return store.spark.read.parquet(store.path(table))
 
 
-def earlier_ids(store: TableStore, ids_table: str, batch_id: int) -> DataFrame | None:
+def earlier_ids(store: TableStore, ids_table: str, batch_id: int, fetch_dates: list) -> DataFrame | None:
+    """Response ids ingested by earlier batches on the given fetch dates.
+
+    Ids are stored per batch and fetch date; a re-landed response is an exact copy
+    with the same fetch time, so only the folders of the batch's own dates are read.
+    """
     log = read_log(store, ids_table)
-    if log is None:
+    if log is None or not fetch_dates:
         return None
-    return log.where(F.col(BATCH_COLUMN) < batch_id).select("response_id")
+    return log.where((F.col(BATCH_COLUMN) < batch_id) & F.col("fetch_date").isin(fetch_dates)).select("response_id")
 
 
 def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -62,15 +67,16 @@ def exactly_once_writer(
     the batch's ids into that batch's folders."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = earlier_ids(store, ids_table, batch_id)
+        dated = batch.withColumn("fetch_date", F.to_date("fetched_at"))
+        dates = [r["fetch_date"] for r in dated.select("fetch_date").distinct().collect()]
+        seen = earlier_ids(store, ids_table, batch_id, dates)
         fresh = batch if seen is None else batch.join(seen, "response_id", "left_anti")
         prepared = prepare(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for table, df in outputs(prepared).items():
                 df.write.mode("overwrite").parquet(batch_path(store, table, batch_id))
-            prepared.select("response_id").distinct().write.mode("overwrite").parquet(
-                batch_path(store, ids_table, batch_id)
-            )
+            ids = fresh.select("response_id", F.to_date("fetched_at").alias("fetch_date")).distinct()
+            ids.write.mode("overwrite").partitionBy("fetch_date").parquet(batch_path(store, ids_table, batch_id))
         finally:
             prepared.unpersist()
 
