@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
+from ticketlens.operators.joins import spread_join
 from ticketlens.operators.prices import distinct_games
 
 GAME_SUMMARY = ["event_id", "event_date", "description"]
@@ -79,11 +80,11 @@ def project_fields(df: DataFrame, fields: list[str]) -> DataFrame:
 def listings_for_games(listings: DataFrame, selected_games: DataFrame) -> DataFrame:
     """Listing rows of the selected games only, each as often as it is stored.
 
-    A left semi join: repeated game rows add no copies, and the game side is
-    reduced to its keys before the join.
+    A left semi join: repeated game rows add no copies, the game side is reduced
+    to its keys, and a hot game's rows are spread over several tasks.
     """
     keys = selected_games.select("event_id").distinct()
-    return listings.join(keys, "event_id", "left_semi").select(*listings.columns)
+    return spread_join(listings, keys, ["event_id"], "left_semi").select(*listings.columns)
 
 
 def selected_upcoming_games(games: DataFrame, as_of: _dt.datetime | str, genre_id: int) -> DataFrame:

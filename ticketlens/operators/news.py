@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
 from ticketlens.functions import text as T
+from ticketlens.operators.joins import spread_join
 
 
 def _as_datetime(value: _dt.datetime | str) -> _dt.datetime:
@@ -42,7 +43,8 @@ def team_mentions(articles: DataFrame, teams: DataFrame) -> DataFrame:
         "article_id", "published_date",
         F.explode(T.ngrams_of_lengths(F.col("_words"), lengths)).alias("_phrase"),
     )
-    hits = grams.join(keys.select("team", "_phrase"), "_phrase", "inner")
+    # One team may be named in most articles: its phrase is spread over several tasks.
+    hits = spread_join(grams, keys.select("team", "_phrase"), ["_phrase"], "inner")
     return hits.select("team", "article_id", "published_date").distinct()
 
 
