@@ -66,3 +66,23 @@ def test_days_and_labels_ignore_session_zone(spark):
 def test_contains_phrase(spark, text, phrase, hit):
     got = spark.createDataFrame([(text,)], "t string").select(C.contains_phrase("t", phrase)).first()[0]
     assert got == hit
+
+
+def test_parameters_are_wall_clock_in_any_zone(spark):
+    import os
+
+    from tests.conftest import data_dir
+    from ticketlens.plans import catalog_jobs, news_jobs
+
+    results = []
+    for zone in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            upcoming = sorted(r.event_id for r in catalog_jobs.upcoming_games(spark, data_dir("sf0.001")).collect())
+            counts = sorted(tuple(r) for r in news_jobs.team_article_counts(spark, data_dir("sf0.001")).collect())
+            requests = sorted(tuple(r) for r in catalog_jobs.news_requests(spark, data_dir("sf0.001")).collect())
+            results.append((upcoming, counts, requests))
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+    assert results[0] == results[1] == results[2]
+    assert results[0][1][0][2] == dt.datetime(2026, 3, 5, 12, 0) and os.environ["TEST_DATA_DIR"]

@@ -137,3 +137,17 @@ def contains_phrase(text: Column | str, phrase: str | Column) -> Column:
 def collation_key(text: Column | str) -> Column:
     """Grouping key that ignores case and trailing spaces, as the stored labels are compared."""
     return F.rtrim(F.lower(_col(text)))
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal from a naive datetime or ISO text.
+
+    Built from text, so neither the Python process zone nor the session zone shifts it.
+    """
+    import datetime as _dt
+
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

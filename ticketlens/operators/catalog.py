@@ -20,9 +20,7 @@ GAME_SUMMARY = ["event_id", "event_date", "description"]
 
 
 def _ts(value: _dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return C.wall_clock(value)
 
 
 def upcoming_games(games: DataFrame, as_of: _dt.datetime | str) -> DataFrame:

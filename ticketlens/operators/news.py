@@ -60,15 +60,15 @@ def team_article_counts(
     lo, hi = begin.date(), end.date()
     # Same window twice: as a timestamp range the Parquet scan can use, and as dates.
     in_window = articles.where(
-        (F.col("published_at") >= F.lit(_dt.datetime.combine(lo, _dt.time())).cast("timestamp_ntz"))
-        & (F.col("published_at") < F.lit(_dt.datetime.combine(hi + _dt.timedelta(days=1), _dt.time())).cast("timestamp_ntz"))
+        (F.col("published_at") >= C.wall_clock(lo))
+        & (F.col("published_at") < C.wall_clock(hi + _dt.timedelta(days=1)))
     )
     counts = team_mentions(in_window, teams).groupBy("team").agg(F.count_distinct("article_id").alias("count"))
     return teams.select("team").join(counts, "team", "left").select(
         "team",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        F.lit(begin).cast("timestamp_ntz").alias("begin_time"),
-        F.lit(end).cast("timestamp_ntz").alias("end_time"),
+        C.wall_clock(begin).alias("begin_time"),
+        C.wall_clock(end).alias("end_time"),
     )
 
 

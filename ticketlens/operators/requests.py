@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.functions import columns as C
 from ticketlens.operators.prices import distinct_games
 
 CATALOG_BASE_URL = "https://catalog.example.test/select?"
@@ -57,8 +58,8 @@ def news_requests(
     """
     end = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     begin = end - _dt.timedelta(days=days)
-    b = F.lit(begin).cast("timestamp_ntz")
-    e = F.lit(end).cast("timestamp_ntz")
+    b = C.wall_clock(begin)
+    e = C.wall_clock(end)
     url = F.concat(
         F.lit(base_url + "startDate="), search_date(b),
         F.lit("&endDate="), search_date(e),
