@@ -191,3 +191,9 @@ def test_rounding_edges(spark, values, mean, sd):
     r = prices.price_curve(listings, games).first()
     assert (r.avg_price, r.price_stdev) == (mean, sd)
     assert r["count"] == sum(1 for v in values if v not in (None, "N/A"))
+
+
+def test_nan_becomes_null_when_stored(spark, scratch_dir):
+    df = spark.createDataFrame([(1, float("nan")), (2, 1.5)], "k int, v double")
+    stored = TableStore(spark, scratch_dir).replace("t", df)
+    assert sorted((r.k, r.v) for r in stored.collect()) == [(1, None), (2, 1.5)]

@@ -116,3 +116,9 @@ def test_results_header_count(spark, html, count):
     df = spark.createDataFrame([(html,)], "body string")
     assert df.select(R.results_header_count(df["body"])).first()[0] == count
     assert brute.page_count(html) == count
+
+
+def test_extract_listings_equals_ingested_rows(spark, scratch_dir):
+    exp_rows, _ = brute.listing_ingest(_rows(spark, "odd"))
+    got = ingest_jobs.extract_listings(spark, data_dir("odd"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(exp_rows, key=repr)

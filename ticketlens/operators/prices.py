@@ -95,7 +95,9 @@ def typed_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumn("price", C.parse_price("price"))
 
 
-def _section_key(key: str, category_mode: str) -> Column:
+def _section_key(key: str, category_mode: str, stored: bool = False) -> Column:
+    if stored:
+        return F.col(key)
     number = C.section_number("section")
     if key == "section_number":
         return number
@@ -109,17 +111,19 @@ def partial_statistics(
     key: str = "section_number",
     category_mode: str = "round",
     price_is_numeric: bool = False,
+    stored_key: bool = False,
 ) -> DataFrame:
     """Combinable statistics (n, s, q, lo, hi) per event_id, section key and snapshot date.
 
     Sums are exact, so partials of disjoint row sets merge into exactly the partial
     of their union (``merge_partials``); this is what incremental refreshes store.
+    With ``stored_key`` the listings already carry the key column (a cleaned table).
     """
     price = F.col("price") if price_is_numeric else C.parse_price("price")
     return (
         listings.select(
             "event_id",
-            _section_key(key, category_mode).alias(key),
+            _section_key(key, category_mode, stored_key).alias(key),
             F.to_date("query_time").alias("query_date"),
             price.cast(C.PRICE_TYPE).alias("price"),
         )
@@ -171,6 +175,13 @@ def section_statistics(
     return statistics_from_partials(partials, games, key)
 
 
+def stored_section_prices(clean_listings: DataFrame, games: DataFrame) -> DataFrame:
+    """Statistics per game, stored section number and days out, from a cleaned listing table
+    (numeric price and a section_number column already written)."""
+    partials = partial_statistics(clean_listings, "section_number", price_is_numeric=True, stored_key=True)
+    return statistics_from_partials(partials, games, "section_number")
+
+
 def price_curve(listings: DataFrame, games: DataFrame, price_is_numeric: bool = False) -> DataFrame:
     """Statistics per game, parsed section number and days out (the flagship table)."""
     return section_statistics(listings, games, "section_number", price_is_numeric=price_is_numeric)

@@ -21,6 +21,7 @@ _DERIVED = {
 # Queries whose rows equal another query's.
 _SAME_AS = {
     "dated_section_price_table": "price_curve",
+    "section_prices": "price_curve",
     "tier_prices_by_insert": "tier_prices",
 }
 

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators import prices
+from ticketlens.operators import catalog, prices
 from ticketlens.sources.tables import TableSource, TableStore
 
 
@@ -17,6 +17,15 @@ def price_curve(spark: SparkSession, data_dir: str, store: TableStore | None = N
     return store.replace("section_prices", prices.price_curve(src.listings(), src.games()))
 
 
+def section_prices(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Statistics from the stored cleaned listings: the listing table is cleaned and written
+    first, then aggregated on its stored section number; equals ``price_curve``."""
+    src = TableSource(spark, data_dir)
+    store = store or TableStore.for_new_run(spark)
+    cleaned = store.replace("clean_listings", catalog.clean_listings(src.listings()))
+    return store.replace("section_prices", prices.stored_section_prices(cleaned, src.games()))
+
+
 def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics per game, rounded seating category and days out."""
     src = TableSource(spark, data_dir)

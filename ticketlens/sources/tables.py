@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from ticketlens.functions.cleaning import nan_to_null
 from ticketlens.sources import schemas
 
 
@@ -84,7 +85,7 @@ class TableStore:
     """Named Parquet tables under one root folder.
 
     ``create`` refuses an existing name, ``append`` adds files without rewriting
-    existing ones, ``replace`` swaps schema and rows. Reads always come back from
+    existing ones, ``replace`` swaps schema and rows. Floating-point NaN is stored as NULL. Reads always come back from
     the stored files, which also cuts the lineage of the DataFrame that was written.
     """
 
@@ -114,7 +115,7 @@ class TableStore:
         """Write a new table; an existing table of that name is an error and stays as it is."""
         if self.exists(name):
             raise TableExistsError(f"table {name!r} already exists under {self.root}")
-        writer = df.write.mode("errorifexists")
+        writer = nan_to_null(df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:
@@ -125,7 +126,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows as new files; creates the table on first use."""
-        writer = df.write.mode("append")
+        writer = nan_to_null(df).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -133,7 +134,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite a table, schema included."""
-        writer = df.write.mode("overwrite")
+        writer = nan_to_null(df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
