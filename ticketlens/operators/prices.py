@@ -57,36 +57,37 @@ def _round_half_up_ratio(num: Column, den: Column) -> Column:
     return F.when(num < 0, -q).otherwise(q)
 
 
-def _rounded_stdev_cents(n: Column, s: Column, q: Column) -> Column:
-    """Population deviation in cents, sqrt(n*q - s^2) / n, rounded half up exactly.
+def finish_stats(df: DataFrame) -> DataFrame:
+    """Turn partial columns (n, s, q, lo, hi) into rounded statistics; n = 0 gives NULLs.
 
-    A double square root gives a candidate r; it is then moved by one where the
-    exact integer test (2r-1)^2 n^2 <= 4D < (2r+1)^2 n^2 says it is off.
+    Mean in cents: (2|s| + n) div 2n with the sign of s (half away from zero).
+    Population deviation in cents: sqrt(n*q - s^2) / n rounded half up. A double
+    square root gives a candidate r, then the exact integer test
+    (2r-1)^2 n^2 <= 4D < (2r+1)^2 n^2 moves it by one where it is off. The steps
+    are separate columns so each intermediate is computed once per row.
     """
-    nd = n.cast("decimal(20,0)")
-    d = (nd * q - s * s).cast("decimal(38,0)")
-    d = F.when(d < 0, F.lit(0).cast("decimal(38,0)")).otherwise(d)
-    r0 = F.floor(F.sqrt(d.cast("double")) / n.cast("double") + F.lit(0.5)).cast("decimal(20,0)")
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    nd = F.col("_nd")
+    d = F.col("_d")
+    r0 = F.col("_r0")
     n2 = (nd * nd).cast("decimal(38,0)")
     four_d = (d * 4).cast("decimal(38,0)")
     too_high = (r0 > 0) & ((((r0 * 2 - 1) * (r0 * 2 - 1)).cast("decimal(38,0)") * n2) > four_d)
     too_low = (((r0 * 2 + 1) * (r0 * 2 + 1)).cast("decimal(38,0)") * n2) <= four_d
-    return F.when(too_high, r0 - 1).when(too_low, r0 + 1).otherwise(r0)
-
-
-def finish_stats(df: DataFrame) -> DataFrame:
-    """Turn partial columns (n, s, q, lo, hi) into rounded statistics; n = 0 gives NULLs."""
-    n, s, q = F.col("n"), F.col("s"), F.col("q")
     has = n > 0
-    mean_cents = _round_half_up_ratio(s, n.cast("decimal(20,0)"))
-    sd_cents = _rounded_stdev_cents(n, s, q)
+    mean_cents = _round_half_up_ratio(s, nd)
     return (
-        df.withColumn("avg_price", F.when(has, mean_cents.cast("double") / F.lit(100.0)))
-        .withColumn("price_stdev", F.when(has, sd_cents.cast("double") / F.lit(100.0)))
+        df.withColumn("_nd", n.cast("decimal(20,0)"))
+        .withColumn("_d", F.greatest((nd * q - s * s).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")))
+        .withColumn("_r0", F.when(has, F.floor(F.sqrt(d.cast("double")) / n.cast("double") + F.lit(0.5))
+                                  .cast("decimal(20,0)")))
+        .withColumn("_sd", F.when(too_high, r0 - 1).when(too_low, r0 + 1).otherwise(r0))
+        .withColumn("avg_price", F.when(has, mean_cents.cast("double") / F.lit(100.0)))
+        .withColumn("price_stdev", F.when(has, F.col("_sd").cast("double") / F.lit(100.0)))
         .withColumn("min_price", F.col("lo").cast("double"))
         .withColumn("max_price", F.col("hi").cast("double"))
         .withColumn("count", n.cast("bigint"))
-        .drop("n", "s", "q", "lo", "hi")
+        .drop("n", "s", "q", "lo", "hi", "_nd", "_d", "_r0", "_sd")
     )
 
 
