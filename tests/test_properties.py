@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import urllib.parse
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,3 +198,21 @@ def test_nan_becomes_null_when_stored(spark, scratch_dir):
     df = spark.createDataFrame([(1, float("nan")), (2, 1.5)], "k int, v double")
     stored = TableStore(spark, scratch_dir).replace("t", df)
     assert sorted((r.k, r.v) for r in stored.collect()) == [(1, None), (2, 1.5)]
+
+
+def test_mean_rounding_is_exact_for_large_groups(spark):
+    # n = 1,000,001 prices: one at 0.02 and the rest at 0.01, so the mean in cents is
+    # 1 + 1/1000001, just above a whole cent and far below the half-cent boundary.
+    n = 1_000_001
+    partial = spark.createDataFrame(
+        [(1, 5, dt.date(2026, 1, 1), n, Decimal(n + 1), Decimal(n + 3), Decimal("0.01"), Decimal("0.02"))],
+        "event_id bigint, section_number bigint, query_date date, n bigint, s decimal(28,0), q decimal(38,0), "
+        "lo decimal(12,2), hi decimal(12,2)")
+    m = 5_000_000
+    tie_partial = spark.createDataFrame(
+        [(1, 6, dt.date(2026, 1, 1), 2 * m, Decimal(3 * m - 1), Decimal(5 * m - 1), Decimal("0.01"), Decimal("0.02"))],
+        partial.schema)
+    out = {r.section_number: r.avg_price for r in prices.finish_stats(partial.unionByName(tie_partial)).collect()}
+    assert out[5] == 0.01
+    # (3m - 1) / 2m = 1.5 - 1/(2m): just under 1.5 cents, so it rounds down to 1 cent.
+    assert out[6] == 0.01

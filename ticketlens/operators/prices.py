@@ -50,13 +50,6 @@ def _sum_stats(price: Column) -> list[Column]:
     ]
 
 
-def _round_half_up_ratio(num: Column, den: Column) -> Column:
-    """num / den rounded half away from zero to an integer, for integral decimals, den > 0."""
-    mag = (F.lit(2) * F.abs(num) + den).cast("decimal(38,0)")
-    q = F.floor(mag / (F.lit(2) * den).cast("decimal(38,0)")).cast("decimal(38,0)")
-    return F.when(num < 0, -q).otherwise(q)
-
-
 def finish_stats(df: DataFrame) -> DataFrame:
     """Turn partial columns (n, s, q, lo, hi) into rounded statistics; n = 0 gives NULLs.
 
@@ -75,9 +68,12 @@ def finish_stats(df: DataFrame) -> DataFrame:
     too_high = (r0 > 0) & ((((r0 * 2 - 1) * (r0 * 2 - 1)).cast("decimal(38,0)") * n2) > four_d)
     too_low = (((r0 * 2 + 1) * (r0 * 2 + 1)).cast("decimal(38,0)") * n2) <= four_d
     has = n > 0
-    mean_cents = _round_half_up_ratio(s, nd)
+    # Half away from zero: (2|s| + n) div 2n, an exact integral division, with the sign of s.
+    mean_magnitude = F.when(has, F.expr("CAST(2 * abs(s) + _nd AS DECIMAL(38,0)) div CAST(2 * _nd AS DECIMAL(38,0))"))
+    mean_cents = F.when(s < 0, -F.col("_mean")).otherwise(F.col("_mean"))
     return (
         df.withColumn("_nd", n.cast("decimal(20,0)"))
+        .withColumn("_mean", mean_magnitude)
         .withColumn("_d", F.greatest((nd * q - s * s).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")))
         .withColumn("_r0", F.when(has, F.floor(F.sqrt(d.cast("double")) / n.cast("double") + F.lit(0.5))
                                   .cast("decimal(20,0)")))
@@ -87,7 +83,7 @@ def finish_stats(df: DataFrame) -> DataFrame:
         .withColumn("min_price", F.col("lo").cast("double"))
         .withColumn("max_price", F.col("hi").cast("double"))
         .withColumn("count", n.cast("bigint"))
-        .drop("n", "s", "q", "lo", "hi", "_nd", "_d", "_r0", "_sd")
+        .drop("n", "s", "q", "lo", "hi", "_nd", "_mean", "_d", "_r0", "_sd")
     )
 
 
