@@ -122,3 +122,35 @@ def test_extract_listings_equals_ingested_rows(spark, scratch_dir):
     exp_rows, _ = brute.listing_ingest(_rows(spark, "odd"))
     got = ingest_jobs.extract_listings(spark, data_dir("odd"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(exp_rows, key=repr)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fetch_health_matches_plain_parse(spark, sf):
+    import xml.etree.ElementTree as ET
+    from collections import defaultdict
+
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
+    kinds = {}
+    for kind in ("listings", "games", "news"):
+        for r in brute.unique_responses(_rows(spark, sf), kind):
+            key = (kind, r["fetched_at"].date())
+            kinds[key] = kind
+            e = expected[key]
+            e[0] += 1
+            if r["body"] is None:
+                e[1] += 1
+            elif kind == "news":
+                e[2] += brute.page_count(r["body"]) is None
+            else:
+                try:
+                    docs = brute._docs(r["body"])
+                except ET.ParseError:
+                    e[2] += 1
+                    continue
+                e[3] += len(docs) == 0
+                e[4] += len(docs)
+    want = {k: (v[0], v[1], v[2], None if kinds[k] == "news" else v[3], None if kinds[k] == "news" else v[4])
+            for k, v in expected.items()}
+    got = {(r.kind, r.fetch_date): (r.responses, r.failed, r.unusable, r.empty, r.documents)
+           for r in ingest_jobs.response_fetch_health(spark, data_dir(sf)).collect()}
+    assert got == want
