@@ -45,6 +45,14 @@ def run_news_stream(spark: SparkSession, source_dir: str, store: TableStore, fil
     return landing.read_log(store, "article_counts")
 
 
+def _latest_version_before(store: TableStore, batch_id: int) -> int | None:
+    """Number of the newest game-table version written by an earlier batch, if any."""
+    if not store.exists("games_versions"):
+        return None
+    versions = store.spark.read.parquet(store.path("games_versions"))
+    return versions.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
+
+
 def _versioned_games_writer(store: TableStore, initial_games: DataFrame):
     """Each batch merges its catalog documents into the previous version of the game
     table and writes the next version; the winning document per game is the latest
@@ -54,7 +62,8 @@ def _versioned_games_writer(store: TableStore, initial_games: DataFrame):
         parsed = R.parsed_responses(batch, "games")
         R.game_rejects(parsed).write.mode("overwrite").parquet(landing.batch_path(store, "catalog_rejects", batch_id))
         candidates = R.game_rows(parsed)
-        if batch_id == 0 or not store.exists(f"games_versions/v={batch_id - 1}"):
+        previous = _latest_version_before(store, batch_id)
+        if previous is None:
             current = initial_games.select(
                 *[c for c in initial_games.columns],
                 F.lit(None).cast("timestamp_ntz").alias("updated_at"),
@@ -62,7 +71,7 @@ def _versioned_games_writer(store: TableStore, initial_games: DataFrame):
                 F.lit(None).cast("bigint").alias("_src_position"),
             )
         else:
-            current = store.spark.read.parquet(store.path(f"games_versions/v={batch_id - 1}"))
+            current = store.spark.read.parquet(store.path(f"games_versions/v={previous}"))
         merged = merge_catalog(current, candidates)
         merged.write.mode("overwrite").parquet(store.path(f"games_versions/v={batch_id}"))
 
