@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -20,10 +21,6 @@ def _land(df, folder, pieces, name):
         )
 
 
-def _landing_copy(folder, sub):
-    return os.path.join(folder, sub)
-
-
 def _bag(df, cols):
     return sorted(map(tuple, df.select(*cols).collect()), key=repr)
 
@@ -68,8 +65,7 @@ def test_catalog_stream_equals_batch_refresh(spark, scratch_dir):
     responses = TableSource(spark, folder).responses().where("kind = 'games'")
     landing = os.path.join(scratch_dir, "landing")
     # Pages land newest first: the latest fetched_at must still win.
-    ordered = responses.withColumn("_r", F.dense_rank().over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(F.col("fetched_at").desc())))
+    ordered = responses.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("fetched_at").desc())))
     n = ordered.agg(F.max("_r")).first()[0]
     for i in range(1, n + 1):
         ordered.where(F.col("_r") == i).drop("_r").write.parquet(os.path.join(landing, f"p{i:03d}"))
