@@ -406,3 +406,51 @@ PREVIEW_ORDER = ["event_id", "query_time", "row_index", "section", "seats", "row
 def preview_rows(joined: DataFrame, n: int) -> DataFrame:
     """First ``n`` rows in a total order (NULLs first; text by code point): a bounded top-k."""
     return joined.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
+
+
+def section_supply_curve(listings: DataFrame, games: DataFrame, mode: str = "round") -> DataFrame:
+    """Listings on offer per game, seating category and days out, beside the price statistics.
+
+    listing_rows counts every observation, priced_rows those with a numeric price,
+    snapshots the distinct snapshot times. Reduced per (game, category, snapshot
+    date) before the join, like the price statistics.
+    """
+    number = C.section_number("section")
+    per_day = (
+        listings.select(
+            "event_id",
+            C.section_category(number, mode).alias("section_category"),
+            F.to_date("query_time").alias("query_date"),
+            "query_time",
+            C.parse_price("price").alias("_p"),
+        )
+        .groupBy("event_id", "section_category", "query_date", "query_time")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count("_p").alias("_priced"))
+        .groupBy("event_id", "section_category", "query_date")
+        .agg(
+            F.sum("_rows").cast("bigint").alias("listing_rows"),
+            F.sum("_priced").cast("bigint").alias("priced_rows"),
+            F.count(F.lit(1)).alias("snapshots"),
+        )
+    )
+    return per_day.join(game_teams(games), "event_id", "inner").select(
+        "event_id", "section_category", C.days_out("event_date", "query_date").alias("days_out"),
+        "listing_rows", "priced_rows", "snapshots", "away_team", "home_team",
+    )
+
+
+def venue_price_index(section_prices: DataFrame, games: DataFrame) -> DataFrame:
+    """Count-weighted average price per venue and days out across the venue's games.
+
+    The rounded section means are weighted by their counts, as in the other
+    roll-ups; games counts the distinct games behind each row. A missing venue is
+    its own group.
+    """
+    venues = distinct_games(games).select("event_id", "venue_name")
+    rows = section_prices.join(venues, "event_id", "inner")
+    rolled = weighted_rollup(rows, ["venue_name", "days_out"])
+    games_per = rows.groupBy("venue_name", "days_out").agg(F.count_distinct("event_id").alias("games"))
+    same = rolled["venue_name"].eqNullSafe(games_per["venue_name"]) & (rolled["days_out"] == games_per["days_out"])
+    return rolled.join(games_per, same, "inner").select(
+        rolled["venue_name"], rolled["days_out"], "overall_avg_price", "total_observations", "games"
+    )

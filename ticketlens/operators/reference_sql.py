@@ -16,6 +16,7 @@ _DERIVED = {
     "tier_rule_matches": ("section_prices", "tier_rule_matches"),
     "tier_prices": ("section_prices", "price_curve"),
     "price_report": ("section_prices", "price_curve"),
+    "venue_price_index": ("section_prices", "price_curve"),
     "price_report_by_level": ("level_prices", "category_prices"),
 }
 # Queries whose rows equal another query's.

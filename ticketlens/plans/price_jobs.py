@@ -116,3 +116,15 @@ def dated_section_price_table(
     store = store or TableStore.for_new_run(spark)
     name = f"section_prices_{run_date:%Y%m%d}"
     return store.create(name, prices.price_curve(src.listings(), src.games()))
+
+
+def section_supply_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on offer per game, rounded seating category and days out."""
+    src = TableSource(spark, data_dir)
+    return prices.section_supply_curve(src.listings(), src.games())
+
+
+def venue_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-weighted average price per venue and days out."""
+    src = TableSource(spark, data_dir)
+    return prices.venue_price_index(prices.price_curve(src.listings(), src.games()), src.games())
