@@ -154,3 +154,27 @@ def test_fetch_health_matches_plain_parse(spark, sf):
     got = {(r.kind, r.fetch_date): (r.responses, r.failed, r.unusable, r.empty, r.documents)
            for r in ingest_jobs.response_fetch_health(spark, data_dir(sf)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_refresh_games_matches_plain_merge(spark, sf, scratch_dir):
+    docs, _ = brute.game_extract(_rows(spark, sf))
+    best = {}
+    for rid, pos, fetched_at, eid, when, desc, ancestors in docs:
+        key = (fetched_at, rid, -pos)
+        if eid not in best or key > best[eid][0]:
+            best[eid] = (key, when, desc, ancestors)
+    stored = {}
+    for g in TableSource(spark, data_dir(sf)).games().collect():
+        stored.setdefault(g.event_id, g)
+    expected = {}
+    for eid in set(stored) | set(best):
+        g = stored.get(eid)
+        base = (g.game_index, g.venue_name, g.genre_parent) if g else (None, None, None)
+        if eid in best:
+            key, when, desc, ancestors = best[eid]
+            expected[eid] = (base[0], when, desc, base[1], base[2], ancestors, key[0])
+        else:
+            expected[eid] = (base[0], g.event_date, g.description, base[1], base[2], g.ancestor_genre_ids, None)
+    got = ingest_jobs.refresh_games_from_catalog(spark, data_dir(sf), store=TableStore(spark, scratch_dir))
+    assert {r.event_id: tuple(r)[1:] for r in got.collect()} == expected
