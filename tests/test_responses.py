@@ -178,3 +178,11 @@ def test_refresh_games_matches_plain_merge(spark, sf, scratch_dir):
             expected[eid] = (base[0], g.event_date, g.description, base[1], base[2], g.ancestor_genre_ids, None)
     got = ingest_jobs.refresh_games_from_catalog(spark, data_dir(sf), store=TableStore(spark, scratch_dir))
     assert {r.event_id: tuple(r)[1:] for r in got.collect()} == expected
+
+
+def test_ingest_twice_adds_nothing_new(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    first = ingest_jobs.ingest_listing_responses(spark, data_dir("odd"), store=store).count()
+    again = ingest_jobs.ingest_listing_responses(spark, data_dir("odd"), store=store)
+    assert again.count() == first
+    assert store.read("listing_rejects").count() == ingest_jobs.listing_ingest_rejects(spark, data_dir("odd")).count()
