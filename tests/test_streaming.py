@@ -93,3 +93,22 @@ def test_price_stream_with_late_rows_equals_batch(spark, scratch_dir):
     got = price_stream.run_price_stream(spark, landing, games, store, max_files_per_trigger=1)
     expected = price_jobs.price_curve(spark, folder, store=TableStore(spark, os.path.join(scratch_dir, "batch")))
     assert _bag(got, expected.columns) == _bag(expected, expected.columns)
+
+
+def test_stream_jobs_on_odd_tables_equal_batch(spark, scratch_dir):
+    folder = data_dir("odd")
+
+    def store(name):
+        return TableStore(spark, os.path.join(scratch_dir, name))
+
+    listing = response_streams.listing_snapshot_stream(spark, folder, store=store("s1"))
+    assert _bag(listing, listing.columns) == _bag(
+        ingest_jobs.ingest_listing_responses(spark, folder, store=store("b1")), listing.columns)
+    news = response_streams.news_count_stream(spark, folder, store=store("s2"))
+    assert _bag(news, news.columns) == _bag(news_jobs.record_article_counts(spark, folder, store=store("b2")),
+                                             news.columns)
+    games = response_streams.catalog_refresh_stream(spark, folder, store=store("s3"))
+    assert _bag(games, games.columns) == _bag(
+        ingest_jobs.refresh_games_from_catalog(spark, folder, store=store("b3")), games.columns)
+    stats = price_stream.streaming_price_curve(spark, folder, store=store("s4"))
+    assert _bag(stats, stats.columns) == _bag(price_jobs.price_curve(spark, folder, store=store("b4")), stats.columns)
