@@ -32,6 +32,9 @@ def team_keys(teams: DataFrame) -> DataFrame:
 def team_mentions(articles: DataFrame, teams: DataFrame) -> DataFrame:
     """Distinct (team, article_id, published date) for every article text naming a team.
 
+    A repeated article_id is an exact copy with the same date, so each (team, article)
+    appears once.
+
     The team name lengths (a handful of integers) are read once to size the n-grams.
     """
     keys = team_keys(teams).where(F.col("_words") > 0)
@@ -63,7 +66,8 @@ def team_article_counts(
         (F.col("published_at") >= C.wall_clock(lo))
         & (F.col("published_at") < C.wall_clock(hi + _dt.timedelta(days=1)))
     )
-    counts = team_mentions(in_window, teams).groupBy("team").agg(F.count_distinct("article_id").alias("count"))
+    # Mentions are distinct (team, article) pairs already: a plain count is the distinct count.
+    counts = team_mentions(in_window, teams).groupBy("team").agg(F.count(F.lit(1)).alias("count"))
     return teams.select("team").join(counts, "team", "left").select(
         "team",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
@@ -86,7 +90,7 @@ def daily_team_coverage(articles: DataFrame, teams: DataFrame, trailing_days: in
     daily = (
         team_mentions(articles, teams)
         .groupBy("team", F.col("published_date").alias("day"))
-        .agg(F.count_distinct("article_id").alias("_daily"))
+        .agg(F.count(F.lit(1)).alias("_daily"))
     )
     spine = teams.select("team", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day"))
     filled = spine.join(daily, ["team", "day"], "left").withColumn("_daily", F.coalesce("_daily", F.lit(0)))

@@ -35,8 +35,9 @@ def listing_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 def latest_partials(store: TableStore, log_table: str) -> DataFrame:
     """The most recent emitted partial row of every group."""
     log = landing.read_log(store, log_table)
-    latest = log.groupBy(*KEYS).agg(F.max(landing.BATCH_COLUMN).alias("_last"))
-    return log.join(latest, KEYS).where(F.col(landing.BATCH_COLUMN) == F.col("_last")).drop("_last", landing.BATCH_COLUMN)
+    values = [c for c in log.columns if c not in KEYS and c != landing.BATCH_COLUMN]
+    latest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*values), F.col(landing.BATCH_COLUMN)).alias("_last"))
+    return latest.select(*KEYS, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
 def run_price_stream(spark: SparkSession, source_dir: str, games: DataFrame, store: TableStore,
