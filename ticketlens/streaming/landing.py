@@ -36,8 +36,9 @@ def read_log(store: TableStore, table: str) -> DataFrame | None:
 def earlier_ids(store: TableStore, ids_table: str, batch_id: int, fetch_dates: list) -> DataFrame | None:
     """Response ids ingested by earlier batches on the given fetch dates.
 
-    Ids are stored per batch and fetch date; a re-landed response is an exact copy
-    with the same fetch time, so only the folders of the batch's own dates are read.
+    Ids are stored per batch, sorted by fetch date; a re-landed response is an exact
+    copy with the same fetch time, so a lookup by the batch's own dates skips the
+    row groups of all other dates.
     """
     log = read_log(store, ids_table)
     if log is None or not fetch_dates:
@@ -76,7 +77,10 @@ def exactly_once_writer(
             for table, df in outputs(prepared).items():
                 df.write.mode("overwrite").parquet(batch_path(store, table, batch_id))
             ids = fresh.select("response_id", F.to_date("fetched_at").alias("fetch_date")).distinct()
-            ids.write.mode("overwrite").partitionBy("fetch_date").parquet(batch_path(store, ids_table, batch_id))
+            # Sorted by date: later lookups by date skip row groups by their min/max statistics.
+            ids.orderBy("fetch_date", "response_id").write.mode("overwrite").parquet(
+                batch_path(store, ids_table, batch_id)
+            )
         finally:
             prepared.unpersist()
 
