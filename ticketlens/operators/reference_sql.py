@@ -23,6 +23,7 @@ _DERIVED = {
 _SAME_AS = {
     "dated_section_price_table": "price_curve",
     "section_prices": "price_curve",
+    "streaming_price_curve": "price_curve",
     "tier_prices_by_insert": "tier_prices",
 }
 
