@@ -38,6 +38,7 @@ def _statement(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have a reference statement."""
     names = [p.name[:-4] for p in resources.files("ticketlens.operators").iterdir() if p.name.endswith(".sql")]
     return sorted(set(names) | set(_SAME_AS))
 

@@ -14,17 +14,20 @@ DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 12, 0, 0)
 
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams the news job searches, with their league genre."""
     return news.team_dimension(TableSource(spark, data_dir).teams())
 
 
 def team_article_counts(
     spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 10
 ) -> DataFrame:
+    """Distinct articles mentioning each team in the trailing window of calendar days."""
     src = TableSource(spark, data_dir)
     return news.team_article_counts(src.articles(), src.teams(), as_of, days)
 
 
 def daily_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing ten-day mention counts for every team and every day of the article span."""
     src = TableSource(spark, data_dir)
     return news.daily_team_coverage(src.articles(), src.teams())
 
@@ -45,4 +48,5 @@ def record_article_counts(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def news_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News pages whose hit count could not be read, with the reason."""
     return R.news_rejects(R.news_pages(TableSource(spark, data_dir).responses()))

@@ -97,6 +97,7 @@ def write_single_csv(df: DataFrame, folder: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV written by ``write_single_csv`` with an explicit schema."""
     return (
         spark.read.schema(schema)
         .options(header="true", quote='"', escape='"', multiLine="true",

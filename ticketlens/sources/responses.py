@@ -60,6 +60,7 @@ def element_text(doc: Column, tag: str, name: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
+    """Parse a response body with the shared document schema (corrupt bodies keep their text)."""
     return F.from_xml(body, DOC_SCHEMA, XML_OPTIONS)
 
 
@@ -91,6 +92,7 @@ def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
 
 
 def listing_complete(doc: Column) -> Column:
+    """A listing document has all five listing elements (empty ones count)."""
     cond = F.lit(True)
     for tag, name, _ in LISTING_ELEMENTS:
         cond = cond & has_element(doc, tag, name)
@@ -142,6 +144,7 @@ def listing_rejects(parsed: DataFrame) -> DataFrame:
 
 
 def game_complete(doc: Column) -> Column:
+    """A game document has an id of ASCII digits, a date and a description."""
     cond = F.lit(True)
     for tag, name in GAME_ELEMENTS:
         cond = cond & has_element(doc, tag, name)

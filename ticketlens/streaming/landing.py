@@ -23,6 +23,7 @@ BATCH_COLUMN = "batch"
 
 
 def batch_path(store: TableStore, table: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output of a per-batch log table."""
     return f"{store.path(table)}/{BATCH_COLUMN}={batch_id}"
 
 

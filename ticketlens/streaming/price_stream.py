@@ -24,6 +24,7 @@ KEYS = ["event_id", "section_number", "query_date"]
 
 def listing_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Listing rows as a stream of Parquet files anywhere under ``source_dir``."""
     reader = spark.readStream.schema(schemas.LISTINGS).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
