@@ -216,3 +216,31 @@ def test_mean_rounding_is_exact_for_large_groups(spark):
     assert out[5] == 0.01
     # (3m - 1) / 2m = 1.5 - 1/(2m): just under 1.5 cents, so it rounds down to 1 cent.
     assert out[6] == 0.01
+
+
+def test_incremental_refresh_leaves_untouched_partitions_alone(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    store = TableStore(spark, os.path.join(scratch_dir, "inc"))
+    src = TableSource(spark, folder)
+    incremental_jobs.build_section_tables(store, src.listings(), src.games())
+
+    def files(table):
+        root = os.path.join(scratch_dir, "inc", table)
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("query_date=")}
+
+    before = {t: files(t) for t in ("section_prices", "section_price_partials")}
+    # New rows on one snapshot date only: the stored listings of one day, seen again.
+    day = src.listings().select(F.to_date("query_time").alias("d")).first()["d"]
+    new_rows = src.listings().where(F.to_date("query_time") == F.lit(day))
+    key = ["event_id", "section_number", "days_out"]
+    counts_before = {tuple(r[:3]): r[3] for r in store.read("section_prices")
+                     .where(F.col("query_date") == F.lit(day)).select(*key, "count").collect()}
+    incremental_jobs.fold_new_rows(store, new_rows, src.games(), price_is_numeric=False)
+    touched = f"query_date={day}"
+    for table, old in before.items():
+        after = files(table)
+        assert {d: f for d, f in after.items() if d != touched} == {d: f for d, f in old.items() if d != touched}
+        assert after[touched] != old[touched]
+    counts_after = {tuple(r[:3]): r[3] for r in store.read("section_prices")
+                    .where(F.col("query_date") == F.lit(day)).select(*key, "count").collect()}
+    assert counts_before and counts_after == {k: 2 * v for k, v in counts_before.items()}
