@@ -14,6 +14,8 @@ order in which partial sums are combined.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -454,3 +456,36 @@ def venue_price_index(section_prices: DataFrame, games: DataFrame) -> DataFrame:
     return rolled.join(games_per, same, "inner").select(
         rolled["venue_name"], rolled["days_out"], "overall_avg_price", "total_observations", "games"
     )
+
+
+def price_alerts(listings: DataFrame, min_drop: float = 0.2) -> DataFrame:
+    """Game sections whose cheapest asking price fell by at least ``min_drop`` (a share of the
+    earlier price) between two consecutive priced snapshots.
+
+    Rows are reduced to the cheapest price per (game, section number, snapshot)
+    first, so the window per game section holds one row per snapshot.
+    """
+    from pyspark.sql import Window
+
+    cheapest = (
+        listings.select("event_id", C.section_number("section").alias("section_number"), "query_time",
+                        C.parse_price("price").alias("_p"))
+        .where(F.col("_p").isNotNull())
+        .groupBy("event_id", "section_number", "query_time")
+        .agg(F.min("_p").alias("price"))
+    )
+    w = Window.partitionBy("event_id", "section_number").orderBy("query_time")
+    steps = cheapest.select(
+        "event_id", "section_number",
+        F.lag("query_time").over(w).alias("previous_time"), "query_time",
+        F.lag("price").over(w).alias("_prev"), "price",
+    )
+    drop = (F.col("_prev") - F.col("price")) / F.col("_prev")
+    # Exact decimal test, no division: prev - price >= share * prev.
+    share = F.lit(Decimal(str(min_drop)))
+    fell = (F.col("_prev") - F.col("price")) >= share * F.col("_prev")
+    return steps.where((F.col("_prev") > 0) & fell).select(
+        "event_id", "section_number", "previous_time", "query_time",
+        F.col("_prev").cast("double").alias("previous_price"), F.col("price").cast("double").alias("price"),
+        drop.cast("double").alias("drop_share"),
+    )

@@ -128,3 +128,8 @@ def venue_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-weighted average price per venue and days out."""
     src = TableSource(spark, data_dir)
     return prices.venue_price_index(prices.price_curve(src.listings(), src.games()), src.games())
+
+
+def price_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.2) -> DataFrame:
+    """Game sections whose cheapest price fell by at least ``min_drop`` between consecutive snapshots."""
+    return prices.price_alerts(TableSource(spark, data_dir).listings(), min_drop)
