@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions import columns as C
 from ticketlens.operators.joins import spread_join
 from ticketlens.operators.prices import distinct_games
+from ticketlens.sources.tables import TableStore
 
 GAME_SUMMARY = ["event_id", "event_date", "description"]
 
@@ -142,42 +143,28 @@ def catalog_search(
     )
 
 
-def genre_ancestor_closure(genres: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def genre_ancestor_closure(genres: DataFrame) -> DataFrame:
     """Recompute each genre's ancestor chain from parent pointers and compare with the stored list.
 
-    Iterative pointer chasing: each round joins the open chains to the genre
-    table once, appends the parent and stops a chain at a root, at a parent
-    missing from the table (listed, then stopped) or before a repeated id. The
-    number of rounds is the depth of the tree; lineage is cut periodically.
+    Iterative pointer chasing: each round joins the chains to the genre table once, appends the
+    parent and stops a chain at a root, at a parent missing from the table (listed, then stopped)
+    or before a repeated id. The number of rounds is the depth of the tree. Each round's chains are
+    stored and read back, so the plan does not grow with the depth.
     """
+    store = TableStore.for_new_run(genres.sparkSession)
     parents = genres.select(F.col("genre_id").alias("_node"), F.col("genre_parent").alias("_next_parent"))
-    state = genres.select(
-        "genre_id",
-        F.array().cast("array<bigint>").alias("ancestors"),
-        F.col("genre_parent").alias("_next"),
-        F.lit(True).alias("_open"),
-    )
-    state = state.withColumn("_open", F.col("_next").isNotNull())
+    state = genres.select("genre_id", F.array().cast("array<bigint>").alias("ancestors"), F.col("genre_parent").alias("_next"))
     rounds = 0
-    while True:
-        open_rows = state.where("_open")
-        if open_rows.limit(1).count() == 0:
-            break
-        done = state.where(~F.col("_open"))
-        step = open_rows.join(parents, open_rows["_next"] == parents["_node"], "left")
-        repeated = (F.col("_next") == F.col("genre_id")) | F.array_contains("ancestors", F.col("_next"))
-        extended = F.when(repeated, F.col("ancestors")).otherwise(F.concat("ancestors", F.array("_next")))
-        keep_going = ~repeated & F.col("_node").isNotNull() & F.col("_next_parent").isNotNull()
+    while not state.where(F.col("_next").isNotNull()).isEmpty():
+        step = state.join(parents, F.col("_next") == F.col("_node"), "left")
+        stopped = F.col("_next").isNull() | (F.col("_next") == F.col("genre_id")) | F.array_contains("ancestors", F.col("_next"))
         advanced = step.select(
             "genre_id",
-            extended.alias("ancestors"),
-            F.col("_next_parent").alias("_next"),
-            keep_going.alias("_open"),
+            F.when(stopped, F.col("ancestors")).otherwise(F.concat("ancestors", F.array("_next"))).alias("ancestors"),
+            F.when(~stopped, F.col("_next_parent")).alias("_next"),
         )
-        state = done.unionByName(advanced)
+        state = store.create(f"ancestors_{rounds}", advanced)
         rounds += 1
-        if rounds % checkpoint_every == 0 and state.sparkSession.sparkContext.getCheckpointDir():
-            state = state.checkpoint()
     result = state.join(genres.select("genre_id", "ancestor_genre_ids"), "genre_id")
     return result.select(
         "genre_id",

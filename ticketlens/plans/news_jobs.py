@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlens.operators import news
 from ticketlens.sources import responses as R
 from ticketlens.sources.tables import TableSource, TableStore
+from ticketlens.streaming.landing import BATCH_COLUMN, exactly_once_writer, next_batch
 
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 12, 0, 0)
 
@@ -36,15 +37,11 @@ def record_article_counts(spark: SparkSession, data_dir: str, store: TableStore
     """Hit counts read from landed news pages, appended to ``article_counts``; unreadable
     pages go to ``news_rejects``."""
     store = store or TableStore.for_new_run(spark)
-    pages = R.news_pages(TableSource(spark, data_dir).responses()).persist()
-    try:
-        store.append("news_rejects", R.news_rejects(pages))
-        new_rows = R.article_count_rows(pages)
-        if store.exists("article_counts"):
-            new_rows = new_rows.join(store.read("article_counts").select("response_id"), "response_id", "left_anti")
-        return store.append("article_counts", new_rows)
-    finally:
-        pages.unpersist()
+    writer = exactly_once_writer(
+        store, R.news_pages, lambda pages: {"news_rejects": R.news_rejects(pages), "article_counts": R.article_count_rows(pages)}, "news_ids"
+    )
+    writer(TableSource(spark, data_dir).responses().where("kind = 'news'"), next_batch(store, "news_ids"))
+    return store.read("article_counts").drop(BATCH_COLUMN)
 
 
 def news_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,16 @@ from ticketlens.functions import columns as C
 
 _NAMED = "ARRAY<STRUCT<_VALUE: STRING, _name: STRING>>"
 # One schema for both document kinds: named <str>, <float>, <date> children and <arr> lists.
-DOC_SCHEMA = (
-    f"result STRUCT<doc: ARRAY<STRUCT<str: {_NAMED}, float: {_NAMED}, date: {_NAMED}, "
-    "arr: ARRAY<STRUCT<_name: STRING, str: ARRAY<STRING>>>>>>, _corrupt_record STRING"
+_DOCS = (
+    f"ARRAY<STRUCT<str: {_NAMED}, float: {_NAMED}, date: {_NAMED}, "
+    "arr: ARRAY<STRUCT<_name: STRING, str: ARRAY<STRING>>>>>"
 )
+# Documents stand in any number of <result> elements or directly under the root.
+DOC_SCHEMA = f"result ARRAY<STRUCT<doc: {_DOCS}>>, doc {_DOCS}, _corrupt_record STRING"
+# A comment, or a CDATA section, in which a comment's marks are plain text.
+_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+# One root element with nothing but white space after it. The root's name closes the body and nothing before.
+_ONE_ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*)*<([\w:.-]+)(?:\s[^>]*)?(?:/>|>(?:(?!</\1\s*>).)*+</\1\s*>)\s*$"
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -60,8 +66,22 @@ def element_text(doc: Column, tag: str, name: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a response body with the shared document schema (corrupt bodies keep their text)."""
-    return F.from_xml(body, DOC_SCHEMA, XML_OPTIONS)
+    """Documents of a response body in one array; NULL for a missing or malformed body.
+
+    The result comes out of a generator, so that Spark parses once and does not copy the parser
+    into every later filter: use it as ``F.explode(parse_body(body))``.
+    """
+    text = F.regexp_replace(body, _COMMENT, "$1")
+    parsed = F.from_xml(text, DOC_SCHEMA, XML_OPTIONS)
+
+    def documents(x: Column) -> Column:
+        nested = F.flatten(F.transform(x["result"], lambda r: F.coalesce(r["doc"], F.array())))
+        return F.when(
+            x.isNotNull() & x["_corrupt_record"].isNull() & text.rlike(_ONE_ROOT),
+            F.concat(F.coalesce(nested, F.array()), F.coalesce(x["doc"], F.array())),
+        )
+
+    return F.transform(F.array(parsed), documents)
 
 
 def unique_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
@@ -79,15 +99,15 @@ def unique_responses(responses: DataFrame, kind: str | None = None) -> DataFrame
 
 def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
     """Distinct responses of one kind with their parsed body: failure reason, or the documents."""
-    parsed = unique_responses(responses, kind).withColumn("_x", parse_body(F.col("body")))
+    parsed = unique_responses(responses, kind).select("*", F.explode(parse_body(F.col("body"))).alias("_docs"))
     status = (
         F.when(F.col("body").isNull(), F.lit(REASON_FAILED))
-        .when(F.col("_x._corrupt_record").isNotNull() | F.col("_x").isNull(), F.lit(REASON_MALFORMED))
+        .when(F.col("_docs").isNull(), F.lit(REASON_MALFORMED))
     )
     return parsed.select(
         "response_id", "kind", "event_id", "genre_id", "team", "fetched_at",
         status.alias("failure"),
-        F.when(status.isNull(), F.coalesce(F.col("_x.result.doc"), F.array())).alias("docs"),
+        F.col("_docs").alias("docs"),
     )
 
 
@@ -122,25 +142,22 @@ def listing_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _document_rejects(parsed: DataFrame, complete) -> DataFrame:
-    docs = parsed.where(F.col("failure").isNull()).select(
-        "response_id", "event_id", F.posexplode("docs").alias("doc_position", "d")
-    )
-    return docs.where(~complete(F.col("d"))).select(
-        "response_id", F.col("doc_position").cast("bigint").alias("doc_position"), "event_id",
-        F.lit(REASON_INCOMPLETE).alias("reason"),
+def _rejects(parsed: DataFrame, complete) -> DataFrame:
+    """Failed responses (doc_position NULL) and documents that are not ``complete``, in one pass."""
+    failed = F.array(F.struct(F.lit(None).cast("bigint").alias("doc_position"), F.col("failure").alias("reason")))
+    checked = F.transform(
+        "docs",
+        lambda d, i: F.struct(F.when(~complete(d), i).cast("bigint").alias("doc_position"), F.lit(REASON_INCOMPLETE).alias("reason")),
     )
-
-
-def _response_rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("failure").isNotNull()).select(
-        "response_id", F.lit(None).cast("bigint").alias("doc_position"), "event_id", F.col("failure").alias("reason")
+    found = F.when(F.col("failure").isNotNull(), failed).otherwise(F.filter(checked, lambda x: x["doc_position"].isNotNull()))
+    return parsed.select("response_id", "event_id", F.explode(found).alias("r")).select(
+        "response_id", "r.doc_position", "event_id", "r.reason"
     )
 
 
 def listing_rejects(parsed: DataFrame) -> DataFrame:
     """Failed fetches and malformed bodies (doc_position NULL) and incomplete documents."""
-    return _response_rejects(parsed).unionByName(_document_rejects(parsed, listing_complete))
+    return _rejects(parsed, listing_complete)
 
 
 def game_complete(doc: Column) -> Column:
@@ -148,7 +165,7 @@ def game_complete(doc: Column) -> Column:
     cond = F.lit(True)
     for tag, name in GAME_ELEMENTS:
         cond = cond & has_element(doc, tag, name)
-    return cond & F.coalesce(element_text(doc, "str", "event_id").rlike("^[0-9]+$"), F.lit(False))
+    return cond & F.coalesce(element_text(doc, "str", "event_id").rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def _genre_ids(doc: Column) -> Column:
@@ -177,7 +194,7 @@ def game_rows(parsed: DataFrame) -> DataFrame:
 
 def game_rejects(parsed: DataFrame) -> DataFrame:
     """Failed or malformed catalog responses and incomplete game documents."""
-    return _response_rejects(parsed).unionByName(_document_rejects(parsed, game_complete)).drop("event_id")
+    return _rejects(parsed, game_complete).drop("event_id")
 
 
 def results_header_count(body: Column) -> Column:
@@ -196,7 +213,7 @@ def results_header_count(body: Column) -> Column:
     found = visible.rlike(r'(?is)<div\s(?:[^>]*?\s)?class\s*=\s*"' + RESULTS_HEADER_CLASS + r'"[^>]*>')
     text = F.regexp_replace(F.regexp_replace(div, r"<[^>]*>", ""), r"^\s+|\s+$", "")
     token = F.substring_index(text, " ", 1)
-    return F.when(found & token.rlike("^[0-9]+$"), token.try_cast("bigint"))
+    return F.when(found & token.rlike(r"^[0-9]+\z"), token.try_cast("bigint"))
 
 
 def news_pages(responses: DataFrame) -> DataFrame:
@@ -235,10 +252,10 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     """
     responses = unique_responses(responses)
     xml_kinds = responses.where(F.col("kind").isin("listings", "games")).select(
-        "response_id", "kind", "fetched_at", "body", parse_body(F.col("body")).alias("_x")
+        "response_id", "kind", "fetched_at", "body", F.explode(parse_body(F.col("body"))).alias("docs")
     )
-    docs = F.col("_x.result.doc")
-    well_formed = F.col("body").isNotNull() & F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull()
+    docs = F.col("docs")
+    well_formed = docs.isNotNull()
     xml_flags = xml_kinds.select(
         "response_id", "kind", F.to_date("fetched_at").alias("fetch_date"),
         F.col("body").isNull().alias("failed"),

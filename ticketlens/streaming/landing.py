@@ -27,6 +27,14 @@ def batch_path(store: TableStore, table: str, batch_id: int) -> str:
     return f"{store.path(table)}/{BATCH_COLUMN}={batch_id}"
 
 
+def read_log_or_empty(store: TableStore, table: str, rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All batches of a log table; before the first batch, what ``rows`` makes of no responses."""
+    log = read_log(store, table)
+    if log is None:
+        log = rows(store.spark.createDataFrame([], schemas.RESPONSES)).withColumn(BATCH_COLUMN, F.lit(0))
+    return log
+
+
 def read_log(store: TableStore, table: str) -> DataFrame | None:
     """All batches of a per-batch log table (the batch id comes back as a column)."""
     if not store.exists(table):
@@ -34,6 +42,13 @@ def read_log(store: TableStore, table: str) -> DataFrame | None:
     return store.spark.read.parquet(store.path(table))
 
 
+def next_batch(store: TableStore, ids_table: str) -> int:
+    """Number of the first batch whose ids are not stored yet; a stopped run's number is used again."""
+    log = read_log(store, ids_table)
+    last = None if log is None else log.agg(F.max(BATCH_COLUMN)).first()[0]
+    return 0 if last is None else last + 1
+
+
 def earlier_ids(store: TableStore, ids_table: str, batch_id: int, fetch_dates: list) -> DataFrame | None:
     """Response ids ingested by earlier batches on the given fetch dates.
 
@@ -47,12 +62,17 @@ def earlier_ids(store: TableStore, ids_table: str, batch_id: int, fetch_dates: l
     return log.where((F.col(BATCH_COLUMN) < batch_id) & F.col("fetch_date").isin(fetch_dates)).select("response_id")
 
 
-def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def table_glob(data_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches, be it a single file or a folder of part files.
+
+    Streams read folders or patterns, not plain file paths.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def response_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses as a stream of Parquet files anywhere under ``source_dir``."""
     reader = spark.readStream.schema(schemas.RESPONSES).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

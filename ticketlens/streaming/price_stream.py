@@ -22,12 +22,9 @@ from ticketlens.streaming import landing
 KEYS = ["event_id", "section_number", "query_date"]
 
 
-def listing_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def listing_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Listing rows as a stream of Parquet files anywhere under ``source_dir``."""
     reader = spark.readStream.schema(schemas.LISTINGS).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -41,10 +38,9 @@ def latest_partials(store: TableStore, log_table: str) -> DataFrame:
     return latest.select(*KEYS, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def run_price_stream(spark: SparkSession, source_dir: str, games: DataFrame, store: TableStore,
-                     file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_price_stream(spark: SparkSession, source_dir: str, games: DataFrame, store: TableStore, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available listing rows, then store and return the statistics table."""
-    rows = listing_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    rows = listing_stream(spark, source_dir, max_files_per_trigger)
     partials = prices.partial_statistics(rows)
     log_table = "section_partials_log"
 
@@ -59,7 +55,11 @@ def run_price_stream(spark: SparkSession, source_dir: str, games: DataFrame, sto
         .start()
     )
     query.awaitTermination()
-    stats = prices.statistics_from_partials(latest_partials(store, log_table), games)
+    if store.exists(log_table):
+        latest = latest_partials(store, log_table)
+    else:
+        latest = prices.partial_statistics(spark.createDataFrame([], schemas.LISTINGS))
+    stats = prices.statistics_from_partials(latest, games)
     return store.replace("section_prices", stats)
 
 
@@ -67,4 +67,4 @@ def streaming_price_curve(spark: SparkSession, data_dir: str, store: TableStore
     """The listing table of ``data_dir`` read as a stream into the section statistics table."""
     store = store or TableStore.for_new_run(spark)
     games = TableSource(spark, data_dir).games()
-    return run_price_stream(spark, data_dir, games, store, file_glob=TableSource.file_name("listings"))
+    return run_price_stream(spark, landing.table_glob(data_dir, "listings"), games, store)

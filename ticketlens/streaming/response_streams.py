@@ -23,26 +23,24 @@ def _news_outputs(pages: DataFrame) -> dict[str, DataFrame]:
     return {"article_counts": R.article_count_rows(pages), "news_rejects": R.news_rejects(pages)}
 
 
-def run_listing_stream(spark: SparkSession, source_dir: str, store: TableStore, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def run_listing_stream(spark: SparkSession, source_dir: str, store: TableStore, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed listing responses into an append-only history, each response id once."""
-    stream = landing.response_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
+    stream = landing.response_stream(spark, source_dir, max_files_per_trigger).where(
         F.col("kind") == "listings"
     )
     writer = landing.exactly_once_writer(store, _parse_listings, _listing_outputs, "listing_ids")
     landing.run_available(stream, writer, store.path("_checkpoints/listing_stream"))
-    return landing.read_log(store, "listing_history")
+    return landing.read_log_or_empty(store, "listing_history", lambda none: R.listing_rows(_parse_listings(none)))
 
 
-def run_news_stream(spark: SparkSession, source_dir: str, store: TableStore, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def run_news_stream(spark: SparkSession, source_dir: str, store: TableStore, max_files_per_trigger: int | None = None) -> DataFrame:
     """Record news hit counts as pages land, each response id once."""
-    stream = landing.response_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
+    stream = landing.response_stream(spark, source_dir, max_files_per_trigger).where(
         F.col("kind") == "news"
     )
     writer = landing.exactly_once_writer(store, R.news_pages, _news_outputs, "news_ids")
     landing.run_available(stream, writer, store.path("_checkpoints/news_stream"))
-    return landing.read_log(store, "article_counts")
+    return landing.read_log_or_empty(store, "article_counts", lambda none: R.article_count_rows(R.news_pages(none)))
 
 
 def _latest_version_before(store: TableStore, batch_id: int) -> int | None:
@@ -105,14 +103,15 @@ def merge_catalog(current: DataFrame, candidates: DataFrame) -> DataFrame:
     return merged.join(keys, "event_id", "left")
 
 
-def run_catalog_stream(spark: SparkSession, source_dir: str, store: TableStore, initial_games: DataFrame,
-                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_catalog_stream(spark: SparkSession, source_dir: str, store: TableStore, initial_games: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the game table current as catalog pages land; returns the latest version."""
-    stream = landing.response_stream(spark, source_dir, file_glob, max_files_per_trigger).where(
+    stream = landing.response_stream(spark, source_dir, max_files_per_trigger).where(
         F.col("kind") == "games"
     )
     writer = _versioned_games_writer(store, initial_games)
     landing.run_available(stream, writer, store.path("_checkpoints/catalog_stream"))
+    if not store.exists("games_versions"):
+        return initial_games.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
     versions = store.spark.read.parquet(store.path("games_versions"))
     latest = versions.agg(F.max("v")).first()[0]
     return versions.where(F.col("v") == latest).drop("v", "_src_response", "_src_position")
@@ -121,14 +120,14 @@ def run_catalog_stream(spark: SparkSession, source_dir: str, store: TableStore,
 def listing_snapshot_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The landed responses of ``data_dir`` ingested as a stream into the listing history."""
     store = store or TableStore.for_new_run(spark)
-    history = run_listing_stream(spark, data_dir, store, file_glob=TableSource.file_name("responses"))
+    history = run_listing_stream(spark, landing.table_glob(data_dir, "responses"), store)
     return history.drop(landing.BATCH_COLUMN)
 
 
 def news_count_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The landed news pages of ``data_dir`` recorded as a stream of hit counts."""
     store = store or TableStore.for_new_run(spark)
-    counts = run_news_stream(spark, data_dir, store, file_glob=TableSource.file_name("responses"))
+    counts = run_news_stream(spark, landing.table_glob(data_dir, "responses"), store)
     return counts.drop(landing.BATCH_COLUMN)
 
 
@@ -136,7 +135,8 @@ def catalog_refresh_stream(spark: SparkSession, data_dir: str, store: TableStore
     """The landed catalog pages of ``data_dir`` merged into the game table as a stream."""
     store = store or TableStore.for_new_run(spark)
     src = TableSource(spark, data_dir)
-    games = run_catalog_stream(spark, data_dir, store, src.games().dropDuplicates(["event_id"]),
-                               file_glob=TableSource.file_name("responses"))
+    games = run_catalog_stream(
+        spark, landing.table_glob(data_dir, "responses"), store, src.games().dropDuplicates(["event_id"])
+    )
     return games.select("event_id", "game_index", "event_date", "description", "venue_name", "genre_parent",
                         "ancestor_genre_ids", "updated_at")
