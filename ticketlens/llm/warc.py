@@ -85,7 +85,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     a revisit describe its own, empty payload. Archives without records give no rows.
     """
     raw = spark.read.option("lineSep", MAGIC).text(folder)
-    parts = raw.select(
+    raw_parts = raw.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("i"), "value"
     )
     head = F.substring_index("value", GAP, 1)
@@ -97,7 +97,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     size = field("Content-Length", r"(\d+)").cast("bigint")
     body = F.col("value").cast("binary")
     whole = F.octet_length("value") == start + size + len(GAP)
-    parts = parts.select(
+    parts = raw_parts.select(
         "file", "block", "i", "value", F.octet_length("value").cast("bigint").alias("n"), start.cast("bigint").alias("start"), size.alias("size"),
         whole.alias("whole"),
         F.when(whole, F.sha2(F.substring(body, start + 1, size.cast("int")), 256)).alias("digest"),
@@ -112,19 +112,25 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     placed = parts.withColumn("at", before).where("at is not null").withColumn("next", F.col("at") + F.col("start") + F.col("size") + len(GAP) + len(MAGIC))
     by_place = Window.partitionBy("file").orderBy("at")
     linked = placed.withColumn("last", F.coalesce(F.lead("at").over(by_place) != F.col("next"), F.lit(True)))
-    runs = linked.withColumn("run", F.coalesce(F.sum(F.col("last").cast("int")).over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    runs = linked.drop("value").withColumn("run", F.coalesce(F.sum(F.col("last").cast("int")).over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     entries = _reached(cut(runs.select("file", "at", "next", "last", "run")))
     joined = runs.join(entries, ["file", "run"], "left").withColumn("real", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
     # What follows a real record up to the next one belongs to its payload.
     owned = joined.withColumn("owner", F.last(F.when(F.col("real"), F.struct("at", "whole")), ignorenulls=True).over(by_place))
     facts = ["page_id", "url", "record_type", "refers_to"]
-    single = owned.where("real and whole").select(*facts, F.substring(body, F.col("start").cast("int") + 1, F.col("size").cast("int")).alias("payload"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"))
-    pieces = owned.where("not owner.whole").groupBy("file", F.col("owner.at").alias("owner")).agg(
+    # Only payloads that were cut in pieces have to be put together again. The scan deals and numbers
+    # the parts alike each time, so the pieces' texts are fetched by their numbers.
+    texts = raw_parts.select("file", "i", "value")
+    cuts = cut(owned.where("not owner.whole").select("file", "i", "at", F.col("owner.at").alias("owner"), "start", "size", *facts))
+    pieces = texts.join(cuts, ["file", "i"]).groupBy("file", "owner").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MAGIC).alias("value"),
         *[F.min_by(c, "at").alias(c) for c in [*facts, "start", "size"]],
     )
     payload = F.substring(body, F.col("start").cast("int") + 1, F.col("size").cast("int"))
-    return single.union(pieces.select(*facts, payload.alias("payload"), F.col("size").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest")))
+    single = texts.join(owned.where("real and whole").select("file", "i", "start", "size", "digest", *facts), ["file", "i"])
+    return single.select(*facts, payload.alias("payload"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")).union(
+        pieces.select(*facts, payload.alias("payload"), F.col("size").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
+    )
 
 
 def stored_payloads(records: DataFrame) -> DataFrame:
