@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ticketlens.llm.graph import components, cut
 
 BLOCKS = 4
-CELL_ROWS = 8_000  # rows per cell that the grid aims at
-TILE_ROWS = 4_000  # fuller cells are compared tile by tile
-_SLACK = 1e-9
+CELL_ROWS = 30_000  # rows per cell that the grid aims at
+TILE_ROWS = 20_000  # fuller cells are compared tile by tile
+_SLACK = 1e-5  # covers the rounding of distances in single precision
 
 
 @lru_cache(maxsize=4)
@@ -71,19 +71,26 @@ def _compare(table: pa.Table, apart: float, least: float) -> pa.Table:
     blocks = _blocks(size)
     budget = [apart * (b.stop - b.start) / size + _SLACK for b in blocks]
     own = turned[:, blocks[number]]
-    length = (own * own).sum(axis=1)
+    length = (own * own).sum(axis=1)[:, None]
+    # One product of these two gives squared distances, less the budget.
+    ahead = np.hstack([-2 * own, length - budget[number], np.ones_like(length)]).astype(np.float32)
+    behind = np.hstack([own, np.ones_like(length), length]).astype(np.float32)
     count = np.zeros(len(ids), dtype=np.int64)
     label = np.arange(len(ids))
-    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    # Two guests meet in another cell, so at least one side owns the cell.
+    owners = [np.flatnonzero((tile == t) & ~guest) for t in (low, high)]
+    pairs = [(owners[0], np.flatnonzero(tile == high))]
+    if low != high:
+        pairs.append((np.flatnonzero((tile == low) & guest), owners[1]))
     found = []
-    for at in range(0, len(left), 512):
-        a = left[at : at + 512]
-        near = length[a][:, None] + length[right] - 2 * own[a] @ own[right].T <= budget[number]
-        i, j = np.nonzero(near)
-        i, j = a[i], right[j]
-        # Two guests meet in another cell; within a tile, each pair shows up in both orders.
-        keep = ~(guest[i] & guest[j]) & ((i < j) | (low != high))
-        i, j = i[keep], j[keep]
+    for left, right, at in [(left, right, at) for left, right in pairs for at in range(0, len(left), 256)]:
+        a = left[at : at + 256]
+        near = np.flatnonzero(ahead[a] @ behind[right].T <= 0)
+        i, j = a[near // max(len(right), 1)], right[near % max(len(right), 1)]
+        if low == high:
+            # Two owners of one tile show up in both orders.
+            keep = guest[j] | (i < j)
+            i, j = i[keep], j[keep]
         for k in range(0, len(i), 100_000):
             p, q = i[k : k + 100_000], j[k : k + 100_000]
             good = (x[p] * x[q]).sum(axis=1) >= least
