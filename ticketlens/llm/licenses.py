@@ -128,12 +128,17 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, min_
             for at, to, data, bounds in slices(batch.column(1)):
                 words = hash_words(table[data], bounds)
                 rows = []
-                known = np.isin(words.hashes, np.unique(np.concatenate([t for _, t in listed])))
-                total = np.cumsum(np.append(0, known))
-                some = total[words.first[1:]] - total[words.first[:-1]]
-                for i in np.flatnonzero(some >= 2).tolist():
-                    own, doc_id = words.hashes[words.first[i] : words.first[i + 1]], batch.column(0)[at + i].as_py()
-                    rows += [(doc_id, name, *found) for name, template in listed for found in notices(own, template)]
+                for name, template in listed:
+                    # Only texts with a stretch dense in the template's words can hold the notice.
+                    known = np.unique(template)
+                    spot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+                    inside = np.cumsum(np.append(0, known[spot] == words.hashes))
+                    reach = min(len(template) + len(template) // 4 * 2, len(words.hashes))
+                    dense = np.flatnonzero(inside[reach:] - inside[: len(inside) - reach] >= min_coverage * len(template))
+                    touched = np.unique((dense[:, None] + np.arange(reach)).reshape(-1))
+                    for i in np.unique(np.searchsorted(words.first, touched, side="right") - 1).tolist():
+                        own, doc_id = words.hashes[words.first[i] : words.first[i + 1]], batch.column(0)[at + i].as_py()
+                        rows += [(doc_id, name, *found) for found in notices(own, template)]
                 columns = list(zip(*rows, strict=True)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()), strict=True)],
