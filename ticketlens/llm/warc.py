@@ -15,11 +15,12 @@ from ticketlens.llm.graph import cut
 MAGIC = "WARC/1.1\r\n"
 GAP = "\r\n\r\n"
 MIN_SHARED_BYTES = 100
+FILE_RECORDS = 20_000  # one task reads a compressed file
 _DATE = "1970-01-01T00:00:00Z"
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = _DATE) -> None:
-    """Write one record per page into new uncompressed archive files in ``folder``.
+    """Write one record per page into new archive files in ``folder``, each a gzip stream.
 
     Reads ``page_id`` (unique), ``url`` and ``html``; a null html is an empty payload. Of equal
     payloads of at least MIN_SHARED_BYTES bytes, the page with the smallest id is stored as a
@@ -49,7 +50,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = _DATE) -> None:
         F.lit("\r\n"),
         F.when(again, "").otherwise(F.col("html")),
     )
-    marked.select(record.alias("value")).write.option("lineSep", GAP).option("maxRecordsPerFile", 100_000).text(folder)
+    marked.select(record.alias("value")).write.option("lineSep", GAP).option("maxRecordsPerFile", FILE_RECORDS).text(folder, compression="gzip")
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _reached(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the uncompressed archives in ``folder``, without false ones from inside payloads.
+    """Records of the archives in ``folder``, plain or compressed, without false ones from inside payloads.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload`` (BINARY),
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex, computed from what was read). Those of
