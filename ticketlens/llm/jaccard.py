@@ -161,8 +161,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = signed.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("rep"))
     members = cut(signed.select("id", "n", "d1", "d2").join(groups, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("rep", "id").alias("rep")))
     reps = members.where("id = rep").select("id")
-    tokens = signed.join(reps, "id", "left_semi").select("id", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    # Counting reads ``id`` too, so that it and the join share one shuffle of the tokens.
+    tokens = signed.join(reps, "id", "left_semi").select("id", F.explode("tokens").alias("token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.count("id").alias("df")).where("df > 1")
     tokens = cut(tokens.join(shared, "token"))
 
     # First link each group to the most central one that it shares a token with.
