@@ -118,6 +118,19 @@ def test_results_header_count(spark, html, count):
     assert brute.page_count(html) == count
 
 
+@pytest.mark.parametrize("html,count", [
+    ("<div id='x' class='mod-paginator mod-results mod-results-header'>42 Results</div>", 42),
+    ('<div class="MOD-PAGINATOR mod-results mod-results-header">42 Results</div>', None),
+    ('<DIV CLASS="mod-paginator mod-results mod-results-header"><div></div><div>42</div> Results</DIV>', 42),
+    ('<div class="mod-paginator mod-results mod-results-header"></div><div>42 Results</div>', None),
+    ('<div class="mod-paginator mod-results mod-results-header">42\n7 Results</div>', None),
+    ('<div class="mod-paginator mod-results mod-results-header">42 Results', 42),
+])
+def test_results_header_markup(spark, html, count):
+    df = spark.createDataFrame([(html,)], "body string")
+    assert df.select(R.results_header_count(df["body"])).first()[0] == count
+
+
 def test_extract_listings_equals_ingested_rows(spark, scratch_dir):
     exp_rows, _ = brute.listing_ingest(_rows(spark, "odd"))
     got = ingest_jobs.extract_listings(spark, data_dir("odd"))

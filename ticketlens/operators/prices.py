@@ -191,8 +191,8 @@ def category_prices(listings: DataFrame, games: DataFrame, mode: str = "round")
     return section_statistics(listings, games, "section_category", category_mode=mode)
 
 
-def weighted_rollup(section_prices: DataFrame, keys: list[str]) -> DataFrame:
-    """Count-weighted mean of rounded section means, and total count, per ``keys``.
+def weighted_rollup(section_prices: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Count-weighted mean of rounded section means, total count and ``more`` aggregates, per ``keys``.
 
     Rounded means are turned back into exact cents, so the weighted sum is exact;
     the quotient is divided once as doubles and left unrounded. A zero total gives NULL.
@@ -201,7 +201,7 @@ def weighted_rollup(section_prices: DataFrame, keys: list[str]) -> DataFrame:
     weighted = (cents * F.col("count")).cast("decimal(38,0)")
     return (
         section_prices.groupBy(*keys)
-        .agg(F.sum(weighted).alias("_w"), F.sum("count").alias("total_observations"))
+        .agg(F.sum(weighted).alias("_w"), F.sum("count").alias("total_observations"), *more)
         .withColumn(
             "overall_avg_price",
             F.when(
@@ -450,11 +450,8 @@ def venue_price_index(section_prices: DataFrame, games: DataFrame) -> DataFrame:
     """
     venues = distinct_games(games).select("event_id", "venue_name")
     rows = section_prices.join(venues, "event_id", "inner")
-    rolled = weighted_rollup(rows, ["venue_name", "days_out"])
-    games_per = rows.groupBy("venue_name", "days_out").agg(F.count_distinct("event_id").alias("games"))
-    same = rolled["venue_name"].eqNullSafe(games_per["venue_name"]) & (rolled["days_out"] == games_per["days_out"])
-    return rolled.join(games_per, same, "inner").select(
-        rolled["venue_name"], rolled["days_out"], "overall_avg_price", "total_observations", "games"
+    return weighted_rollup(rows, ["venue_name", "days_out"], F.count_distinct("event_id").alias("games")).select(
+        "venue_name", "days_out", "overall_avg_price", "total_observations", "games"
     )
 
 

@@ -26,15 +26,14 @@ def table_replace(spark: SparkSession, data_dir: str, target: str = "game_catalo
 
 def table_scan(spark: SparkSession, data_dir: str, num_partitions: int = 8,
                lower: int | None = None, upper: int | None = None) -> DataFrame:
-    """Read the whole listing table as range scans on event_id. Bounds default to the
-    column's range (from one small aggregate); rows outside the bounds are still read."""
+    """Read the whole listing table split into ranges of event_id.
+
+    Without bounds, one scan deals the rows out by ranges of similar size, and a game with many
+    listings is split further by snapshot. With both bounds, for a table whose files are clustered
+    by event_id, each range is a scan of its own; rows outside the bounds are still read."""
     src = TableSource(spark, data_dir)
     if lower is None or upper is None:
-        stats = src.listings().agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-        lower = stats["lo"] if lower is None else lower
-        upper = (stats["hi"] + 1 if stats["hi"] is not None else None) if upper is None else upper
-    if lower is None or upper is None:
-        return src.listings()
+        return src.listings().repartitionByRange(num_partitions, "event_id", "query_time", "row_index")
     return io.range_split_scan(src.listings, "event_id", lower, upper, num_partitions)
 
 

@@ -200,20 +200,25 @@ def game_rejects(parsed: DataFrame) -> DataFrame:
 def results_header_count(body: Column) -> Column:
     """Hit count of a news page: the leading digits token of the first results header div.
 
-    Scripts and comments are removed first (they hold decoy copies); inner tags
-    are stripped from the div text. No such div, or a first token that is not
-    all ASCII digits ('1,234'), gives NULL.
+    Scripts and comments are removed first (they hold decoy copies); the div ends where
+    its own closing tag stands, and inner tags are stripped from its text. The class value
+    must be exactly the given text, in either kind of quotes. No such div, or a first token
+    that is not all ASCII digits ('1,234'), gives NULL.
     """
     visible = F.regexp_replace(body, r"(?is)<script\b.*?(</script\s*>|$)|<!--.*?(-->|$)", "")
-    div = F.regexp_extract(
-        visible,
-        r'(?is)<div\s(?:[^>]*?\s)?class\s*=\s*"' + RESULTS_HEADER_CLASS + r'"[^>]*>(.*?)(?:</div\s*>|$)',
-        1,
-    )
-    found = visible.rlike(r'(?is)<div\s(?:[^>]*?\s)?class\s*=\s*"' + RESULTS_HEADER_CLASS + r'"[^>]*>')
+    name = f"(?-i:{RESULTS_HEADER_CLASS})"
+    opening = rf"""(?is)<div\s(?:[^>]*?\s)?class\s*=\s*(?:"{name}"|'{name}')[^>]*>"""
+    pieces = F.split(F.regexp_extract(visible, opening + "(.*)$", 1), r"(?i)(?=</?div\b)")
+
+    def inside(state: Column, piece: Column) -> Column:
+        step = F.when(piece.rlike(r"(?i)^</div\b"), -1).when(piece.rlike(r"(?i)^<div\b"), 1).otherwise(0)
+        depth = F.when(state["depth"] > 0, state["depth"] + step).otherwise(0)
+        return F.struct(depth.alias("depth"), F.when(depth > 0, F.concat(state["text"], piece)).otherwise(state["text"]).alias("text"))
+
+    div = F.aggregate(pieces, F.struct(F.lit(1).alias("depth"), F.lit("").alias("text")), inside)["text"]
     text = F.regexp_replace(F.regexp_replace(div, r"<[^>]*>", ""), r"^\s+|\s+$", "")
     token = F.substring_index(text, " ", 1)
-    return F.when(found & token.rlike(r"^[0-9]+\z"), token.try_cast("bigint"))
+    return F.when(visible.rlike(opening) & token.rlike(r"^[0-9]+\z"), token.try_cast("bigint"))
 
 
 def news_pages(responses: DataFrame) -> DataFrame:
