@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ticketlens.operators.catalog import genre_ancestor_closure
-from ticketlens.plans import ingest_jobs, news_jobs
+from ticketlens.plans import incremental_jobs, ingest_jobs, news_jobs
 from ticketlens.sources import responses as R
 from ticketlens.sources import schemas
 from ticketlens.sources.tables import TableStore
@@ -95,3 +95,60 @@ def test_deep_genre_chain(spark):
     genres = spark.createDataFrame(rows, "genre_id bigint, description string, leaf boolean, genre_parent bigint, ancestor_genre_ids array<bigint>")
     got = {r.genre_id: (r.ancestors, r.matches_stored) for r in genre_ancestor_closure(genres).collect()}
     assert got == {r[0]: (r[4], True) for r in rows}
+
+
+def _game_page(*games):
+    """A made-up catalog page of (event_id, description) documents."""
+    docs = "".join(
+        f'<doc><str name="event_id">{e}</str><date name="event_date">2026-03-04T23:00:00Z</date><str name="description">{d}</str>'
+        '<arr name="ancestorGenreIds"><str>1</str></arr></doc>' for e, d in games
+    )
+    return f"<response><result>{docs}</result></response>"
+
+
+def _land_pages(spark, folder, pages):
+    rows = [(name, "games", None, 1, None, AT + dt.timedelta(days=day), body) for name, day, body in pages]
+    spark.createDataFrame(rows, schemas.RESPONSES).write.parquet(f"{folder}/responses.parquet")
+    stored = [(1, 0, AT, "stored", "V", 1, [1])]
+    spark.createDataFrame(stored, schemas.GAMES).write.parquet(f"{folder}/games.parquet")
+    return str(folder)
+
+
+def test_a_catalog_refresh_continues_from_the_last(spark, tmp_path):
+    first = _land_pages(spark, tmp_path / "a", [("p2", 2, _game_page((2, "new"), (3, "late"))), ("bad", 2, "<response>")])
+    # The second landing repeats a bad page and brings an older page for game 3.
+    second = _land_pages(spark, tmp_path / "b", [("p1", 1, _game_page((3, "old"), (4, "more"))), ("bad", 2, "<response>")])
+    store = TableStore(spark, str(tmp_path / "store"))
+    ingest_jobs.refresh_games_from_catalog(spark, first, store)
+    for _ in range(2):
+        games = ingest_jobs.refresh_games_from_catalog(spark, second, store)
+        assert {r.event_id: r.description for r in games.collect()} == {1: "stored", 2: "new", 3: "late", 4: "more"}
+        assert store.read("catalog_rejects").count() == 1
+
+
+@pytest.mark.parametrize("stop_at", ["staged", "section_price_partials", "section_prices", "folded"])
+def test_a_stopped_price_refresh_counts_rows_once(spark, landed, tmp_path, monkeypatch, stop_at):
+    spark.createDataFrame([(7, 0, AT, "A at B", "V", 1, [1])], schemas.GAMES).write.parquet(f"{landed}/games.parquet")
+    seen = [(0, 7, "5", AT, "B", "1", "A 4", "Z"), (1, 7, "5", AT - dt.timedelta(days=1), "B", "1", "A 4", "Z")]
+    spark.createDataFrame(seen, schemas.LISTINGS).write.parquet(f"{landed}/listings.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    record, overwrite = incremental_jobs._record, incremental_jobs._overwrite_partitions
+
+    def stops(real, place):
+        def call(*args):
+            if args[place] == stop_at:
+                raise RuntimeError("stopped")
+            real(*args)
+
+        return call
+
+    monkeypatch.setattr(incremental_jobs, "_record", stops(record, 2))
+    monkeypatch.setattr(incremental_jobs, "_overwrite_partitions", stops(overwrite, 1))
+    with pytest.raises(RuntimeError):
+        incremental_jobs.incremental_price_curve_refresh(spark, landed, store)
+    monkeypatch.setattr(incremental_jobs, "_record", record)
+    monkeypatch.setattr(incremental_jobs, "_overwrite_partitions", overwrite)
+    for _ in range(2):
+        # One stored and three ingested rows on the first day, one stored row on the day before.
+        stats = incremental_jobs.incremental_price_curve_refresh(spark, landed, store)
+        assert sorted(r["count"] for r in stats.collect()) == [1, 4]

@@ -123,8 +123,10 @@ def test_end_to_end_tier_prices_equal_tier_prices_over_ingested_inputs(spark, sc
     folder = data_dir("sf0.01")
     store = TableStore(spark, os.path.join(scratch_dir, "e2e"))
     got = ingest_jobs.responses_to_tier_prices(spark, folder, store=store)
-    section = prices.price_curve(store.read("listing_history"), store.read("games"), price_is_numeric=True)
-    expected = prices.tier_prices(section, TableSource(spark, folder).tier_rules())
+    src = TableSource(spark, folder)
+    games = ingest_jobs.current_games(store, src.games())
+    section = prices.price_curve(store.read("listing_history"), games, price_is_numeric=True)
+    expected = prices.tier_prices(section, src.tier_rules())
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert got.count() > 0
 

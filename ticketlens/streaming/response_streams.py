@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.plans.ingest_jobs import refresh_games
+from ticketlens.plans.ingest_jobs import catalog_writer, current_games
 from ticketlens.sources import responses as R
 from ticketlens.sources.tables import TableSource, TableStore
 from ticketlens.streaming import landing
@@ -43,78 +43,13 @@ def run_news_stream(spark: SparkSession, source_dir: str, store: TableStore, max
     return landing.read_log_or_empty(store, "article_counts", lambda none: R.article_count_rows(R.news_pages(none)))
 
 
-def _latest_version_before(store: TableStore, batch_id: int) -> int | None:
-    """Number of the newest game-table version written by an earlier batch, if any."""
-    if not store.exists("games_versions"):
-        return None
-    versions = store.spark.read.parquet(store.path("games_versions"))
-    return versions.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-
-
-def _versioned_games_writer(store: TableStore, initial_games: DataFrame):
-    """Each batch merges its catalog documents into the previous version of the game
-    table and writes the next version; the winning document per game is the latest
-    fetched_at (then greatest response_id, then first document), whatever the arrival order."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parsed_responses(batch, "games")
-        R.game_rejects(parsed).write.mode("overwrite").parquet(landing.batch_path(store, "catalog_rejects", batch_id))
-        candidates = R.game_rows(parsed)
-        previous = _latest_version_before(store, batch_id)
-        if previous is None:
-            current = initial_games.select(
-                *[c for c in initial_games.columns],
-                F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-                F.lit(None).cast("string").alias("_src_response"),
-                F.lit(None).cast("bigint").alias("_src_position"),
-            )
-        else:
-            current = store.spark.read.parquet(store.path(f"games_versions/v={previous}"))
-        merged = merge_catalog(current, candidates)
-        merged.write.mode("overwrite").parquet(store.path(f"games_versions/v={batch_id}"))
-
-    return write_batch
-
-
-def merge_catalog(current: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Upsert candidate documents into a game table that remembers which document set each row."""
-    cand = candidates.select(
-        "event_id", "fetched_at", "response_id", "doc_position", "event_date", "description", "ancestor_genre_ids"
-    )
-    prior = current.where(F.col("updated_at").isNotNull()).select(
-        "event_id", F.col("updated_at").alias("fetched_at"), F.col("_src_response").alias("response_id"),
-        F.col("_src_position").alias("doc_position"), "event_date", "description", "ancestor_genre_ids",
-    )
-    base = current.drop("updated_at", "_src_response", "_src_position")
-    best = cand.unionByName(prior).groupBy("event_id").agg(
-        F.max(F.struct(
-            "fetched_at", "response_id", (-F.col("doc_position")).alias("_first"), "doc_position",
-        )).alias("_k")
-    )
-    winners = cand.unionByName(prior).join(
-        best.select("event_id", F.col("_k.fetched_at").alias("_f"), F.col("_k.response_id").alias("_r"),
-                    F.col("_k.doc_position").alias("_p")),
-        "event_id",
-    ).where((F.col("fetched_at") == F.col("_f")) & (F.col("response_id") == F.col("_r"))
-            & (F.col("doc_position") == F.col("_p"))).drop("_f", "_r", "_p").dropDuplicates(["event_id"])
-    merged = refresh_games(base, winners)
-    keys = winners.select("event_id", F.col("response_id").alias("_src_response"),
-                          F.col("doc_position").alias("_src_position"))
-    return merged.join(keys, "event_id", "left")
-
-
 def run_catalog_stream(spark: SparkSession, source_dir: str, store: TableStore, initial_games: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the game table current as catalog pages land; returns the latest version."""
     stream = landing.response_stream(spark, source_dir, max_files_per_trigger).where(
         F.col("kind") == "games"
     )
-    writer = _versioned_games_writer(store, initial_games)
-    landing.run_available(stream, writer, store.path("_checkpoints/catalog_stream"))
-    if not store.exists("games_versions"):
-        return initial_games.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
-    versions = store.spark.read.parquet(store.path("games_versions"))
-    latest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == latest).drop("v", "_src_response", "_src_position")
+    landing.run_available(stream, catalog_writer(store, initial_games), store.path("_checkpoints/catalog_stream"))
+    return current_games(store, initial_games)
 
 
 def listing_snapshot_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
