@@ -74,6 +74,20 @@ def test_scores_match_counts(spark, texts):
     assert lm_mixing.score_texts(table(spark, []), "true").count() == 0
 
 
+def test_scores_follow_the_order_of_words(spark):
+    rng = random.Random(8)
+    line = "the old dog ran over that green hill and slept under its tree".split()
+    whole = [" ".join(line[k:] + line[:k]) for k in range(len(line))] * 4
+    mixed = [" ".join(rng.sample(line, len(line))) for _ in range(20)]
+    got = lm_mixing.score_texts(table(spark, [*mixed, *whole, *whole[:9], None]), f"doc_id < 20 or doc_id >= {20 + len(whole)}").collect()
+    bits = {r.doc_id: r.bits_per_byte for r in got}
+    assert max(bits[20 + len(whole) + i] for i in range(9)) < min(bits[i] for i in range(20))
+    assert bits[len(bits) - 1] is None
+    for r in got[:9]:
+        n_bytes = len(([*mixed, *whole, *whole[:9], ""])[r.doc_id])
+        assert r.bits_per_byte is None or r.bits_per_byte * n_bytes == pytest.approx(-r.score / log10(2))
+
+
 def test_bpe_round_trip(spark, texts):
     texts = [*texts, "é" * 9, "ab " * 40_000 + "\n\n  x", "<|endoftext|>"]
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -1,12 +1,13 @@
 """Language-model scores of texts by logistic mixing of hashed-context bit predictors.
 
-A text is coded as its lower-cased words and an end mark. Each token is either drawn from the
-counted training vocabulary or spelled out bit by bit; the score adds both ways up. For each bit of
-a spelling, several predictors look up how often the bit was 1 after the last bytes of the word.
-Their logits are added with weights that a gate picks by how often the longer contexts have been
-seen, and a last table corrects the mixed probability by what really followed. Contexts stay inside
-a word, so every distinct word is coded once, whatever its count. While a text goes on, its own
-words so far are mixed in, which adapts the model to its language and topic.
+A text is coded whole, as its bytes and an end mark, bit by bit. For each bit, several predictors
+look up how often it was 1 after the last bytes of the running text, across word borders. Their
+logits are added with weights that a gate picks by how often the longer contexts have been seen,
+and a last table corrects the mixed probability by what really followed.
+
+The longest context and the coded byte decide all of a byte's bit probabilities. So the running text
+of the training documents is counted as byte n-grams of that length, which loses nothing, and each
+distinct n-gram is predicted once and looked up wherever a task meets it again.
 """
 
 from __future__ import annotations
@@ -16,46 +17,91 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.graph import cut
 from ticketlens.llm.words import as_long, hash_words, slices
 
-SLOTS = 1 << 19  # of each predictor's table
 ORDERS = (1, 2, 3, 4, 6)  # bytes of context
+LONGEST = ORDERS[-1]
 GATES = 12
 STEPS = 33  # of the correcting table, per gate
-CHUNK = 1 << 14  # words that are coded at once
+CHUNK = 1 << 14  # n-grams that are predicted at once
+KEPT_BITS = 22  # a task remembers up to 2 ** KEPT_BITS n-grams
+END = 0xFF  # stands before and after each text; UTF-8 never has it
 END_HASH = -1
-MEMORY = 3000.0  # weight of the corpus model, in tokens, against what a text has said so far
 _LEARN = 0.02
 _U64 = np.uint64
+_NONE = _U64(2**64 - 1)
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """Distinct words per document: doc_id, word hash ``h``, ``tf``; the end mark has its own hash."""
+def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An n-gram for each byte and end mark of the texts, and where each text's n-grams begin.
+
+    The coded byte is in bits 48 to 55, the byte before it in bits 40 to 47, and so on.
+    """
+    n = len(bounds) - 1
+    inside = np.ones(len(data) + (n + 1) * LONGEST + 1, dtype=bool)
+    inside[: LONGEST + 1] = False
+    ends = bounds[1:] + np.arange(n) * LONGEST + LONGEST + 1
+    inside[(ends[:, None] + np.arange(LONGEST)).reshape(-1)] = False
+    text = np.full(len(inside), END, dtype=np.uint8)
+    text[inside] = data
+    inside[ends] = True
+    last_eight = np.ndarray(len(text) - 7, dtype="<u8", buffer=text, strides=(1,))
+    return last_eight[inside[7:]] >> _U64(8), bounds[:-1] + np.arange(n)
+
+
+class _Memory:
+    """A value for each of many n-grams; of those that fall on one place, only one is kept."""
+
+    def __init__(self) -> None:
+        self.grams = np.full(1 << KEPT_BITS, _NONE)
+        self.values = np.zeros(1 << KEPT_BITS)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each n-gram, and whether it is kept there."""
+        places = ((grams * _U64(0x9E3779B97F4A7C15)) >> _U64(64 - KEPT_BITS)).view(np.int64)
+        return places, self.grams[places] == grams
+
+
+def _few_tasks(docs: DataFrame) -> DataFrame:
+    """Each task meets the common n-grams anew, so a few tasks per core do less work than many."""
+    return docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+
+
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    """How often, ``c``, each n-gram ``g`` occurs in the running texts."""
+
+    def rows(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(grams), 1 << 16):
+            g, c = grams[at : at + (1 << 16)], counts[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(g)), pa.array(c.astype(np.int64))], names=["g", "c"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _Memory()
         for batch in batches:
-            for at, to, data, bounds in slices(batch.column(1)):
-                words = hash_words(data, bounds)
-                n = to - at
-                text = np.concatenate([np.repeat(np.arange(n), np.diff(words.first)), np.arange(n)])
-                h = np.concatenate([as_long(words.hashes), np.full(n, END_HASH, dtype=np.int64)])
-                order = np.lexsort((h, text))
-                text, h = text[order], h[order]
-                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (h[1:] != h[:-1])))
-                tf = np.diff(np.append(first, len(h)))
-                ids = batch.column(0).slice(at, n)
-                rows = pa.array(text[first])
-                yield pa.RecordBatch.from_arrays([ids.take(rows), pa.array(h[first]), pa.array(tf.astype(np.int32))], names=["doc_id", "h", "tf"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, h bigint, tf int")
+            for _, _, data, bounds in slices(batch.column(0)):
+                grams, _ = _grams(data, bounds)
+                places, kept = memory.find(grams)
+                np.add.at(memory.values, places[kept], 1.0)
+                new, counts = np.unique(grams[~kept], return_counts=True)
+                places, _ = memory.find(new)
+                free = memory.grams[places] == _NONE
+                memory.grams[places[free]] = new[free]
+                kept = memory.grams[places] == new
+                memory.values[places[kept]] += counts[kept]
+                yield from rows(new[~kept], counts[~kept])
+        full = np.flatnonzero(memory.values)
+        yield from rows(memory.grams[full], memory.values[full])
+
+    return _few_tasks(docs).select("text").mapInArrow(run, "g bigint, c bigint").groupBy("g").agg(F.sum("c").alias("c"))
 
 
 def _vocabulary(docs: DataFrame, held: str) -> DataFrame:
-    """Every distinct word: hash ``h``, its bytes ``word`` and its count ``c`` in training texts."""
+    """Every distinct word: hash ``h`` and its count ``c`` in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,157 +110,170 @@ def _vocabulary(docs: DataFrame, held: str) -> DataFrame:
                 n = to - at
                 train = ~batch.column(0).slice(at, n).to_numpy(zero_copy_only=False)
                 text = np.repeat(np.arange(n), np.diff(words.first))
-                h, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+                h, inverse = np.unique(words.hashes, return_inverse=True)
                 c = np.bincount(inverse, weights=train[text], minlength=len(h)).astype(np.int64)
-                raw = words.data.tobytes()
-                found = [raw[s:e] for s, e in zip(words.start[first], words.end[first], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(as_long(h), END_HASH)), pa.array([*found, b""], pa.binary()), pa.array(np.append(c, train.sum()))],
-                    names=["h", "word", "c"],
-                )
-
-    parts = docs.select(F.expr(held).alias("held"), "text").mapInArrow(run, "h bigint, word binary, c bigint")
-    return parts.groupBy("h").agg(F.min("word").alias("word"), F.sum("c").alias("c"))
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(as_long(h), END_HASH)), pa.array(np.append(c, train.sum()))], names=["h", "c"])
 
+    parts = docs.select(F.expr(held).alias("held"), "text").mapInArrow(run, "h bigint, c bigint")
+    return parts.groupBy("h").agg(F.sum("c").alias("c"))
 
-def _bits(found: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each bit of each coded byte, position by position: word index, bit, slot per predictor.
 
-    A word is its bytes and a space; the end mark is a lone line feed.
-    """
-    coded = [w + b" " if w else b"\n" for w in found]
-    length = np.array([len(w) for w in coded])
-    order = np.argsort(-length, kind="stable")
-    flat = np.frombuffer(b"".join(coded), dtype=np.uint8)
-    start = np.cumsum(length) - length
-    recent = np.zeros(len(coded), dtype=_U64)
-    for at in range(int(length.max(initial=0))):
-        alive = order[: np.searchsorted(-length[order], -at, side="left")]
-        byte = flat[start[alive] + at].astype(_U64)
-        contexts = [((recent[alive] & _U64((1 << 8 * k) - 1)) + _U64(k << 56)) * _U64(0x9E3779B97F4A7C15) for k in ORDERS]
-        contexts = [c ^ c >> _U64(29) for c in contexts]
-        for k in range(8):
-            node = ((_U64(1) << _U64(k)) | (byte >> _U64(8 - k))) * _U64(0xBF58476D1CE4E5B9)
-            bit = (byte >> _U64(7 - k) & _U64(1)).astype(np.int64)
-            yield alive, bit, [(((c + node) * _U64(0xD6E8FEB86659FD93)) >> _U64(45)).view(np.int64) for c in contexts]
-        recent[alive] = recent[alive] << _U64(8) | byte
+def _bits(grams: np.ndarray, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each bit of the coded bytes: the bit, and its slot in each predictor's table."""
+    byte = grams >> _U64(48)
+    before = grams & _U64((1 << 48) - 1)
+    contexts = [((before >> _U64(48 - 8 * k)) + _U64(k << 56)) * _U64(0x9E3779B97F4A7C15) for k in ORDERS]
+    contexts = [c ^ c >> _U64(29) for c in contexts]
+    shifts = [_U64(65 - len(table).bit_length()) for table in tables]
+    for k in range(8):
+        node = ((_U64(1) << _U64(k)) | (byte >> _U64(8 - k))) * _U64(0xBF58476D1CE4E5B9)
+        bit = (byte >> _U64(7 - k) & _U64(1)).astype(np.int64)
+        yield bit, [(((c + node) * _U64(0xD6E8FEB86659FD93)) >> shift).view(np.int64) for c, shift in zip(contexts, shifts, strict=True)]
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -16, 16)))
 
 
-def _mixed(tables: np.ndarray, weights: np.ndarray, slots: list[np.ndarray], bit: np.ndarray, own: float) -> tuple[list, np.ndarray, np.ndarray]:
-    """Logits of the predictors, their gate and weighted sum, without ``own`` sightings of the coded word."""
+def _mixed(tables: list[np.ndarray], weights: np.ndarray, slots: list[np.ndarray], bit: np.ndarray, own: bool) -> tuple[list, np.ndarray, np.ndarray]:
+    """Logits of the predictors, their gate and weighted sum; with ``own``, as if the coded byte had been seen once less."""
     logits, seen = [], []
     for table, slot in zip(tables, slots, strict=True):
         pair = table[slot]
-        zeros, ones = pair.real, pair.imag
+        zeros, ones = (pair & np.uint32(0xFFFF)).astype(np.float32), (pair >> np.uint32(16)).astype(np.float32)
         if own:
             zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
-        logits.append(np.log(ones + np.float32(0.05)) - np.log(zeros + np.float32(0.05)))
+        logits.append(np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))))
         seen.append(zeros + ones)
     gate = np.minimum(np.log2(seen[3] + 1), 3).astype(np.int64) * 3 + np.minimum(np.log2(seen[4] + 1), 2).astype(np.int64)
     x = sum(weights[:, k].astype(np.float32)[gate] * logit for k, logit in enumerate(logits))
     return logits, gate, x
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), CHUNK):
-            yield batch.slice(at, CHUNK)
+def _context_counts(counted: DataFrame) -> list[np.ndarray]:
+    """How often each bit followed each hashed context; zeros in the lower half of a cell, ones in the upper.
 
-
-def _context_counts(words: DataFrame) -> np.ndarray:
-    """How often each bit followed each hashed context over all ``words``; zeros and ones as one complex cell.
-
-    Tasks add up their own tables and emit the filled blocks, so the shuffle and the result have a fixed bound per task.
+    Each predictor's table has two to four slots for each distinct n-gram of its length. Pairs of
+    counts that don't fit into 16 bits each are scaled down together.
     """
-    cells = len(ORDERS) * SLOTS * 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, dtype=np.float32)
-        waiting: list[np.ndarray] = []
-        for batch in _chunks(batches):
-            for _, bit, slots in _bits(batch.column(0).to_pylist()):
-                waiting += [(slot + k * SLOTS) * 2 + bit for k, slot in enumerate(slots)]
-                if len(waiting) >= 500:
-                    np.add.at(total, np.concatenate(waiting), np.float32(1))
-                    waiting.clear()
-        if waiting:
-            np.add.at(total, np.concatenate(waiting), np.float32(1))
-        blocks = total.reshape(-1, 64)
-        full = np.flatnonzero(blocks.any(axis=1))
-        for at in range(0, len(full), 4096):
-            part = blocks[full[at : at + 4096]]
-            yield pa.RecordBatch.from_arrays([pa.array(full[at : at + 4096]), *[pa.array(part[:, i]) for i in range(64)]], names=["block", *names])
-
-    names = [f"v{i}" for i in range(64)]
-    rows = words.mapInArrow(count, "block bigint, " + ", ".join(f"{v} float" for v in names))
-    total = np.zeros((cells // 64, 64), dtype=np.float32)
-    for part in rows.groupBy("block").agg(*[F.sum(v).cast("float").alias(v) for v in names]).toArrow().to_batches():
-        total[part.column(0).to_numpy()] = np.stack([part.column(i + 1).to_numpy() for i in range(64)], axis=1)
-    return total.reshape(len(ORDERS), SLOTS, 2).view(np.complex64)[:, :, 0]
-
-
-def fit(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context tables, mixing weights and the correcting table, learned from every training word once."""
-    words = vocabulary.where("c > 0").select("word")
-    tables = _context_counts(words)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(tables)
+    found = counted.toArrow()
+    grams, counts = found.column(0).to_numpy().view(_U64), found.column(1).to_numpy().astype(np.float32)
+    del found
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    tables = []
+    for k in ORDERS:
+        distinct = 1 + int(np.count_nonzero(np.diff(grams >> _U64(48 - 8 * k))))
+        tables.append(np.zeros((1 << (2 * distinct - 1).bit_length(), 2), dtype=np.float32))
+    for at in range(0, len(grams), CHUNK):
+        for bit, slots in _bits(grams[at : at + CHUNK], tables):
+            for table, slot in zip(tables, slots, strict=True):
+                np.add.at(table.reshape(-1), slot * 2 + bit, counts[at : at + CHUNK])
+    for k, table in enumerate(tables):
+        large = np.flatnonzero(table.max(axis=1) > 0xFFFF)
+        table[large] *= 0xFFFF / table[large].max(axis=1, keepdims=True)
+        np.ceil(table, out=table)
+        np.minimum(table, 0xFFFF, out=table)
+        tables[k] = table.astype("<u2").view("<u4")[:, 0]
+    return tables
+
+
+def fit(texts: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
+    """Context tables (sent to the executors once), mixing weights and the correcting table, learned from all running text."""
+    counted = cut(_gram_counts(texts))
+    shared = texts.sparkSession.sparkContext.broadcast(_context_counts(counted))
     cells = GATES * len(ORDERS)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.full((GATES, len(ORDERS)), 1 / len(ORDERS))
         fixes = np.zeros((2, GATES * STEPS))
         seen = 0
-        for batch in _chunks(batches):
-            seen += len(batch)
-            for _, bit, slots in _bits(batch.column(0).to_pylist()):
-                logits, gate, x = _mixed(shared.value, weights, slots, bit, 1.0)
-                wrong = bit - _squash(x)
-                size = np.maximum(np.bincount(gate, minlength=GATES), 50)
-                for k, logit in enumerate(logits):
-                    weights[:, k] += _LEARN * np.bincount(gate, weights=wrong * logit, minlength=GATES) / size
-                step = gate * STEPS + np.rint(np.clip(x, -8, 8) * 2).astype(np.int64) + 16
-                fixes += np.bincount(step + bit * GATES * STEPS, minlength=2 * GATES * STEPS).reshape(2, -1)
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                part = batch.slice(at, CHUNK)
+                grams, times = part.column(0).to_numpy().view(_U64), part.column(1).to_numpy()
+                seen += times.sum()
+                for bit, slots in _bits(grams, shared.value):
+                    logits, gate, x = _mixed(shared.value, weights, slots, bit, True)
+                    wrong = (bit - _squash(x)) * times
+                    size = np.maximum(np.bincount(gate, weights=times, minlength=GATES), 50)
+                    for k, logit in enumerate(logits):
+                        weights[:, k] += _LEARN * np.bincount(gate, weights=wrong * logit, minlength=GATES) / size
+                    step = gate * STEPS + np.rint(np.clip(x, -8, 8) * 2).astype(np.int64) + 16
+                    fixes += np.bincount(step + bit * GATES * STEPS, weights=times, minlength=2 * GATES * STEPS).reshape(2, -1)
         values = np.concatenate([weights.reshape(-1) * seen, [seen], fixes.reshape(-1)])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["i", "v"])
 
-    parts = words.mapInArrow(weigh, "i bigint, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")
+    parts = counted.mapInArrow(weigh, "i bigint, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")
     values = parts["v"].to_numpy() if len(parts) else np.zeros(cells + 1 + 2 * GATES * STEPS)
     weights = values[:cells] / values[cells] if values[cells] else np.full(cells, 1 / len(ORDERS))
-    return tables, weights.reshape(GATES, len(ORDERS)), values[cells + 1 :].reshape(2, -1)
-
-
-def spellings(vocabulary: DataFrame) -> DataFrame:
-    """Adds ``spelled``, the log10 probability of spelling each word out, to ``h`` and ``c``."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(fit(vocabulary))
+    return shared, weights.reshape(GATES, len(ORDERS)), values[cells + 1 :].reshape(2, -1)
+
+
+def _predict(grams: np.ndarray, tables: list[np.ndarray], weights: np.ndarray, fixes: np.ndarray) -> np.ndarray:
+    """The log10 probability of each n-gram's coded byte after the bytes before it."""
+    middle = np.tile(_squash((np.arange(STEPS) - 16) / 2), GATES)
+    fixed = (fixes[1] + 20 * middle) / (fixes.sum(axis=0) + 20)
+    total = np.zeros(len(grams))
+    for at in range(0, len(grams), CHUNK):
+        for bit, slots in _bits(grams[at : at + CHUNK], tables):
+            _, gate, x = _mixed(tables, weights, slots, bit, False)
+            near = np.clip(x, -8, 8) * 2 + 16
+            low = np.minimum(near.astype(np.int64), STEPS - 2)
+            part = near - low
+            low += gate * STEPS
+            p = (_squash(x) + (1 - part) * fixed[low] + part * fixed[low + 1]) / 2
+            total[at : at + CHUNK] += np.log10(np.where(bit == 1, p, 1 - p))
+    return total
+
+
+def _coded(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct words per document: doc_id, word hash ``h``, ``tf``; the end mark has its own hash.
+
+    The end mark's row also has ``whole``: the text's ``score``, its log10 probability under a model
+    of ``texts``, and its ``n_bytes``.
+    """
+    shared, weights, fixes = fit(texts)
+
+    def scores(data: np.ndarray, bounds: np.ndarray, memory: _Memory) -> np.ndarray:
+        grams, begins = _grams(data, bounds)
+        places, kept = memory.find(grams)
+        each = memory.values[places]
+        new, inverse = np.unique(grams[~kept], return_inverse=True)
+        found = _predict(new, shared.value, weights, fixes)
+        each[~kept] = found[inverse]
+        places, _ = memory.find(new)
+        # Of new n-grams on one place, the last one stays, with its own value.
+        memory.grams[places] = new
+        stays = memory.grams[places] == new
+        memory.values[places[stays]] = found[stays]
+        return np.add.reduceat(each, begins)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, weights, fixes = shared.value
-        middle = np.tile(_squash((np.arange(STEPS) - 16) / 2), GATES)
-        fixed = (fixes[1] + 20 * middle) / (fixes.sum(axis=0) + 20)
-        for batch in _chunks(batches):
-            total = np.zeros(len(batch))
-            for alive, bit, slots in _bits(batch.column(1).to_pylist()):
-                _, gate, x = _mixed(tables, weights, slots, bit, 0.0)
-                near = np.clip(x, -8, 8) * 2 + 16
-                low = np.minimum(near.astype(np.int64), STEPS - 2)
-                part = near - low
-                low += gate * STEPS
-                p = (_squash(x) + (1 - part) * fixed[low] + part * fixed[low + 1]) / 2
-                total[alive] += np.log10(np.where(bit == 1, p, 1 - p))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(total)], names=["h", "c", "spelled"])
-
-    return vocabulary.select("h", "word", "c").mapInArrow(run, "h bigint, c bigint, spelled double")
-
-
-def _log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x >= 1, by Stirling's series at x + 6."""
-    z = x + 6
-    below = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(below)
+        memory = _Memory()
+        for batch in batches:
+            for at, to, data, bounds in slices(batch.column(1)):
+                whole = pa.StructArray.from_arrays([pa.array(scores(data, bounds, memory)), pa.array(np.diff(bounds))], names=["score", "n_bytes"])
+                words = hash_words(data, bounds)
+                n = to - at
+                text = np.concatenate([np.repeat(np.arange(n), np.diff(words.first)), np.arange(n)])
+                h = np.concatenate([as_long(words.hashes), np.full(n, END_HASH, dtype=np.int64)])
+                order = np.lexsort((h, text))
+                text, h = text[order], h[order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (h[1:] != h[:-1])))
+                tf = np.diff(np.append(first, len(h)))
+                text, h = text[first], h[first]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, n).take(pa.array(text)),
+                        pa.array(h),
+                        pa.array(tf.astype(np.int32)),
+                        whole.take(pa.array(text, mask=h != END_HASH)),
+                    ],
+                    names=["doc_id", "h", "tf", "whole"],
+                )
+
+    return _few_tasks(docs).select("doc_id", "text").mapInArrow(run, "doc_id bigint, h bigint, tf int, whole struct<score: double, n_bytes: bigint>")
 
 
 def score_texts(docs: DataFrame, held: str) -> DataFrame:
@@ -222,33 +281,21 @@ def score_texts(docs: DataFrame, held: str) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; null texts count as empty and consist of the end mark alone.
     Returns per document ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (add-one unigram log10 probability of the tokens)
-    and ``score`` (log10 probability under the mixed model).
+    training), ``train_tokens``, ``base_score`` (add-one unigram log10 probability of the tokens),
+    ``score`` (log10 probability of the text's bytes and end mark under the mixed model) and
+    ``bits_per_byte`` (the same in bits, per byte of text; null for empty texts).
     """
     vocabulary = cut(_vocabulary(docs, held))
-    totals = vocabulary.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once")
-    ).first()
-    # The share of words seen once estimates how often the next token is a new word.
-    new = (totals.once + 1) / (totals.n + 2)
+    totals = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     base = F.log10((F.col("c") + 1) / F.lit(float(totals.n + totals.v + 1)))
-    known = F.col("c") * F.lit((1 - new) / max(totals.n, 1))
-    spelled = F.col("spelled") + F.lit(math.log10(new))
-    # A very long new word has a probability below the smallest double, so its logarithm is kept apart.
-    score = F.when(F.col("c") > 0, F.log10(known + F.pow(F.lit(10.0), spelled))).otherwise(spelled)
-    scored = spellings(vocabulary).select("h", "c", base.alias("lb"), score.alias("lp"))
-    # With MEMORY m, a token w after t tokens with k times w among them has probability (m p + k) / (m + t).
-    # Over a whole text, these factors depend on the counts alone.
-    prior = MEMORY * F.pow(F.lit(10.0), "lp")
-    repeats = F.when(F.col("tf") > 1, _log_gamma(prior + F.col("tf")) - _log_gamma(prior + 1)).otherwise(0.0)
-    tokens = _counts(docs).join(scored, "h")
+    tokens = _coded(docs, docs.where(f"not ({held})")).join(vocabulary, "h")
     summed = tokens.groupBy("doc_id").agg(
         F.sum("tf").alias("n_tokens"),
         F.sum(F.when(F.col("c") > 0, F.col("tf")).otherwise(0)).cast("bigint").alias("n_known"),
-        F.sum(F.col("tf") * F.col("lb")).alias("base_score"),
-        F.sum(F.col("lp") + math.log10(MEMORY) + repeats / math.log(10)).alias("counts"),
+        F.sum(F.col("tf") * base).alias("base_score"),
+        F.sum("whole.score").alias("score"),
+        F.sum("whole.n_bytes").alias("n_bytes"),
     )
-    length = (_log_gamma(F.col("n_tokens") + MEMORY) - math.lgamma(MEMORY)) / math.log(10)
     return summed.select(
         "doc_id",
         F.expr(held).alias("held_out"),
@@ -256,5 +303,6 @@ def score_texts(docs: DataFrame, held: str) -> DataFrame:
         "n_known",
         F.lit(totals.n).cast("bigint").alias("train_tokens"),
         "base_score",
-        (F.col("counts") - length).alias("score"),
+        "score",
+        F.expr(f"-score * {math.log2(10)!r} / nullif(n_bytes, 0)").alias("bits_per_byte"),
     )
