@@ -119,6 +119,12 @@ def test_licenses(spark):
     assert licenses.align([9, 1, 2, 7, 3], [1, 2, 3]) == [(1, 0), (2, 1), (4, 2)]
 
 
+def test_neighbouring_licenses_keep_their_names(spark):
+    notices = [*licenses.TEMPLATES.items(), *licenses.NOTICES]
+    found = [(r.doc_id, r.license) for r in licenses.find_licenses(table(spark, [text for _, text in notices])).collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults among made-up words.
     rng = random.Random(3)

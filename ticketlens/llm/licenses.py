@@ -24,6 +24,31 @@ TEMPLATES = {
     " to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+# More notices of the same licenses and of their neighbours.
+NOTICES = [
+    *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in _CC],
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in _CC.items()],
+    *[(name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, (kind, version) in _GNU.items()],
+    ("BSD", "Released under the BSD License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License."),
+]
+# Words that tell a license from its neighbours. Those that a template has must stand in the text as well, side by side.
+IDENTIFYING = {
+    "Apache-2.0": ["Apache License", "Version 2.0"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License", "2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause"],
+    "ISC": ["ISC License"],
+    **{f"CC-{short}-4.0": [f"CC {short} 4.0", f"{name} 4.0"] for short, name in _CC.items()},
+    **{name: [f"GNU {kind} Public License", f"version {version}"] for name, (kind, version) in _GNU.items()},
+}
 MIN_COVERAGE = 0.8
 _PUNCTUATION = bytes.maketrans(b".,;:()\"'", b"        ")
 
@@ -87,20 +112,52 @@ def _windows(places: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
             yield int(run[0]), int(run[-1]) + 1
 
 
+def _all_templates() -> list[tuple[str, str]]:
+    return [*TEMPLATES.items(), *NOTICES]
+
+
+def _hashes(text: str) -> np.ndarray:
+    raw = np.frombuffer(text.encode().translate(_PUNCTUATION), dtype=np.uint8)
+    return hash_words(raw, np.array([0, len(raw)])).hashes
+
+
+def _places(words: np.ndarray, phrase: np.ndarray) -> list[int]:
+    """Where ``phrase`` stands in ``words``."""
+    return [i for i in range(len(words) - len(phrase) + 1) if (words[i : i + len(phrase)] == phrase).all()]
+
+
+def _outermost(found: list[tuple[int, str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+    """Of notices that lie mostly in one another, the one with the most aligned words."""
+    kept: list[tuple[str, float, int, int]] = []
+    for _, name, coverage, first, n in sorted(found, key=lambda x: (-x[0], -x[2], x[3])):
+        if all(2 * (min(first + n, f + m) - max(first, f)) <= min(n, m) for _, _, f, m in kept):
+            kept.append((name, coverage, first, n))
+    return kept
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Every place where a whole text holds a license notice.
 
-    Reads ``doc_id`` and ``text``. Compares words without case and common punctuation. Returns
-    ``doc_id``, ``license``, ``coverage`` (aligned share of the template's words), ``first_word``
-    and ``n_words`` (where in the text's words the aligned stretch lies). Null and empty texts, and
-    texts without a notice, give no row; a notice that stands twice gives two.
+    Reads ``doc_id`` and ``text``. Compares words without case and common punctuation; the words that
+    identify a license must all be there. Returns ``doc_id``, ``license``, ``coverage`` (aligned share
+    of the template's words), ``first_word`` and ``n_words`` (where in the text's words the aligned
+    stretch lies). Null and empty texts, and texts without a notice, give no row; a notice that stands
+    twice gives two, and one that is part of a longer notice gives none of its own.
     """
     listed = []
-    for name, template in (templates or TEMPLATES).items():
-        raw = np.frombuffer(template.encode().translate(_PUNCTUATION), dtype=np.uint8)
-        listed.append((name, hash_words(raw, np.array([0, len(raw)])).hashes))
-
-    def notices(words: np.ndarray, template: np.ndarray) -> Iterator[tuple[float, int, int]]:
+    for name, text in templates.items() if templates else _all_templates():
+        template = _hashes(text)
+        # For each identifying phrase: its length and its places in the template.
+        phrases = [(len(phrase), _places(template, phrase)) for phrase in map(_hashes, IDENTIFYING.get(name, []))]
+        listed.append((name, template, [x for x in phrases if x[1]]))
+    known = np.unique(np.concatenate([template for _, template, _ in listed]))
+    members = [np.append(np.isin(known, template), False) for _, template, _ in listed]
+
+    def identified(matched: list[tuple[int, int]], phrases: list[tuple[int, list[int]]]) -> bool:
+        at = {j: i for i, j in matched}
+        return all(any(c in at and all(at.get(c + k) == at[c] + k for k in range(n)) for c in places) for n, places in phrases)
+
+    def notices(words: np.ndarray, template: np.ndarray, phrases: list[tuple[int, list[int]]]) -> Iterator[tuple[int, float, int, int]]:
         hits = np.isin(words, template)
         least = min_coverage * len(template)
         spans = list(_windows(np.flatnonzero(hits), len(template)))
@@ -114,12 +171,12 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, min_
             at = low + int(np.argmax(inside[reach:] - inside[:-reach]))
             a, b = max(low, at - len(template) // 4), min(high, at + reach + len(template) // 4)
             matched = align(words[a:b].tolist(), template.tolist())
-            first, last = (a + matched[0][0], a + matched[-1][0]) if matched else (at, at)
-            if len(matched) >= least:
-                yield len(matched) / len(template), first, last - first + 1
+            if len(matched) >= least and identified([(a + i, j) for i, j in matched], phrases):
+                first, last = a + matched[0][0], a + matched[-1][0]
+                yield len(matched), len(matched) / len(template), first, last - first + 1
+                spans += [(low, first), (last + 1, high)]
             else:
-                first = last = at
-            spans += [(low, first), (last + 1, high)]
+                spans += [(low, at), (at + 1 + len(template) // 64, high)]
 
     table = np.frombuffer(bytes(range(256)).translate(_PUNCTUATION), dtype=np.uint8)
 
@@ -127,18 +184,21 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, min_
         for batch in batches:
             for at, to, data, bounds in slices(batch.column(1)):
                 words = hash_words(table[data], bounds)
-                rows = []
-                for name, template in listed:
+                spot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+                spot[known[spot] != words.hashes] = len(known)
+                found: dict[int, list[tuple[int, str, float, int, int]]] = {}
+                for (name, template, phrases), member in zip(listed, members, strict=True):
                     # Only texts with a stretch dense in the template's words can hold the notice.
-                    known = np.unique(template)
-                    spot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-                    inside = np.cumsum(np.append(0, known[spot] == words.hashes))
-                    reach = min(len(template) + len(template) // 4 * 2, len(words.hashes))
+                    inside = np.cumsum(np.append(0, member[spot]))
+                    reach = min(len(template) + len(template) // 4 * 2, len(spot))
                     dense = np.flatnonzero(inside[reach:] - inside[: len(inside) - reach] >= min_coverage * len(template))
-                    touched = np.unique((dense[:, None] + np.arange(reach)).reshape(-1))
-                    for i in np.unique(np.searchsorted(words.first, touched, side="right") - 1).tolist():
-                        own, doc_id = words.hashes[words.first[i] : words.first[i + 1]], batch.column(0)[at + i].as_py()
-                        rows += [(doc_id, name, *found) for found in notices(own, template)]
+                    begun = np.bincount(np.searchsorted(words.first, dense, side="right") - 1, minlength=to - at + 1)
+                    ended = np.bincount(np.searchsorted(words.first, dense + reach - 1, side="right"), minlength=to - at + 1)
+                    for i in np.flatnonzero(np.cumsum(begun[: to - at + 1] - ended[: to - at + 1])[: to - at] > 0).tolist():
+                        own = words.hashes[words.first[i] : words.first[i + 1]]
+                        for matches, coverage, first, n in notices(own, template, phrases):
+                            found.setdefault(i, []).append((matches, name, coverage, first, n))
+                rows = [(batch.column(0)[at + i].as_py(), *notice) for i, each in found.items() for notice in _outermost(each)]
                 columns = list(zip(*rows, strict=True)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()), strict=True)],
