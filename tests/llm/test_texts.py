@@ -125,6 +125,13 @@ def test_neighbouring_licenses_keep_their_names(spark):
     assert sorted(found) == [(i, name) for i, (name, _) in enumerate(notices)]
 
 
+def test_headers_and_full_license_texts(spark):
+    whole = [*licenses.HEADERS, *[(f.stem, f.read_text()) for f in sorted(licenses.TEXTS.iterdir())]]
+    assert {"GPL-3.0", "LGPL-3.0", "AGPL-3.0", "ISC", "Unlicense"} <= {name for name, _ in whole}
+    found = [(r.doc_id, r.license) for r in licenses.find_licenses(table(spark, ["Some words before. " + text for _, text in whole])).collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(whole)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults among made-up words.
     rng = random.Random(3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,20 @@ NOTICES = [
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("ISC", "Released under the ISC License."),
 ]
+# Standard headers of source files.
+HEADERS = [
+    *[
+        (name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+         f" as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+        for name, (kind, version) in _GNU.items()
+    ],
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+     " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+]
+# Full texts, in files named by license. Those without a title of their own begin at their first sentence.
+TEXTS = Path(__file__).parent / "license_texts"
+# The full texts of the GNU family name one another; their titles differ.
+_DATED = {"GPL-2.0": ["Version 2, June 1991"], "GPL-3.0": ["General Public License Version 3, 29 June 2007"]}
 # Words that tell a license from its neighbours. Those that a template has must stand in the text as well, side by side.
 IDENTIFYING = {
     "Apache-2.0": ["Apache License", "Version 2.0"],
@@ -44,10 +59,10 @@ IDENTIFYING = {
     "MPL-2.0": ["Mozilla Public License", "2.0"],
     "BSD": ["BSD License"],
     "BSD-2-Clause": ["BSD 2-Clause"],
-    "BSD-3-Clause": ["BSD 3-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause", "Neither the name"],
     "ISC": ["ISC License"],
     **{f"CC-{short}-4.0": [f"CC {short} 4.0", f"{name} 4.0"] for short, name in _CC.items()},
-    **{name: [f"GNU {kind} Public License", f"version {version}"] for name, (kind, version) in _GNU.items()},
+    **{name: [f"GNU {kind} Public License", f"version {version}", *_DATED.get(name, [])] for name, (kind, version) in _GNU.items()},
 }
 MIN_COVERAGE = 0.8
 _PUNCTUATION = bytes.maketrans(b".,;:()\"'", b"        ")
@@ -113,7 +128,8 @@ def _windows(places: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
 
 
 def _all_templates() -> list[tuple[str, str]]:
-    return [*TEMPLATES.items(), *NOTICES]
+    texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return [*TEMPLATES.items(), *NOTICES, *HEADERS, *texts]
 
 
 def _hashes(text: str) -> np.ndarray:
