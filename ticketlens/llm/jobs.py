@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import byte_bpe, jaccard, licenses, lm_mixing, packing, quality, toxicity, vectors, warc
+from ticketlens.llm import byte_bpe, fill_middle, jaccard, licenses, lm_mixing, packing, quality, toxicity, vector_codes, vectors, warc
 from ticketlens.llm.graph import shared_folder
 
 
@@ -62,3 +62,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, by codebooks learned from them."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents, with check sums of the new and the restored texts."""
+    return fill_middle.round_trip(_table(spark, data_dir, "documents"))
