@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import byte_bpe, fill_middle, jaccard, licenses, lm_mixing, packing, quality, toxicity, vector_codes, vectors, warc
+from ticketlens.llm import byte_bpe, fill_middle, jaccard, licenses, lm_mixing, packing, personal_data, quality, toxicity, vector_codes, vectors, warc
 from ticketlens.llm.graph import shared_folder
 
 
@@ -72,3 +72,8 @@ def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill-in-the-middle forms of all documents, with check sums of the new and the restored texts."""
     return fill_middle.round_trip(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or terms that reveal it."""
+    return personal_data.report(_table(spark, data_dir, "documents"))
