@@ -61,7 +61,7 @@ def test_terms_that_reveal_an_address(spark):
     rng = random.Random(7)
 
     def noise(n):
-        return " ".join(f"w{rng.randint(0, 150)}" for _ in range(n))
+        return " ".join(f"w{rng.randint(0, 15)}" for _ in range(n))
 
     texts = [f"{noise(20)} Zanthia {noise(2)} z.q@mail.example {noise(20)}" for _ in range(8)]
     texts += [f"{noise(9)} (zanthia's) 70431é {noise(3)}"]
