@@ -47,7 +47,7 @@ def test_all_documents_or_a_reject(spark, landed):
 def test_bodies_are_parsed_once(spark, landed):
     for job in (ingest_jobs.extract_listings, ingest_jobs.extract_games, ingest_jobs.catalog_ingest_rejects):
         plan = job(spark, landed)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("from_xml") + plan.count("xmltostructs") <= 1
+        assert plan.count("MapInArrow") == 1
 
 
 def test_streams_read_folders(spark, landed, tmp_path):

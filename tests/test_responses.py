@@ -8,6 +8,7 @@ from tests import brute
 from tests.conftest import data_dir
 from ticketlens.plans import ingest_jobs, news_jobs
 from ticketlens.sources import responses as R
+from ticketlens.sources import schemas
 from ticketlens.sources.tables import TableSource, TableStore
 
 
@@ -199,3 +200,39 @@ def test_ingest_twice_adds_nothing_new(spark, scratch_dir):
     again = ingest_jobs.ingest_listing_responses(spark, data_dir("odd"), store=store)
     assert again.count() == first
     assert store.read("listing_rejects").count() == ingest_jobs.listing_ingest_rejects(spark, data_dir("odd")).count()
+
+
+# Made-up bodies that are unusual but well-formed, each with two documents.
+WELL_FORMED = {
+    "doctype": '<!DOCTYPE response [<!ENTITY x "y">]><response>{}</response>',
+    "trailing instruction": "<response>{}</response><?done now?><!-- end -->",
+    "inner root name": "<response><response/>{}<response></response></response>",
+    "closing tag in CDATA": "<response><note><![CDATA[</response>]]></note>{}</response>",
+    "deeper": "<response><a><b><result>{}</result></b></a></response>",
+    "namespace": '<response xmlns="urn:x">{}</response>',
+}
+
+
+@pytest.mark.parametrize("shell", WELL_FORMED.values(), ids=WELL_FORMED)
+def test_well_formed_bodies_are_read(shell):
+    docs = R.read_documents(shell.format('<doc><str name="s">a <b>at</b> <!-- c -->b</str><str name="s">2</str></doc><doc/>'))
+    assert docs == [({"str:s": "a at b"}, {}), ({}, {})]
+
+
+def test_documents_anywhere_and_malformed_bodies():
+    assert R.read_documents('<doc><arr name="ids"><str>1</str><int>2</int><str/></arr></doc>') == [({"arr:ids": "12"}, {"ids": ["1", ""]})]
+    assert len(R.read_documents("<r><doc><x><doc/></x></doc></r>")) == 2
+    assert R.read_documents("<response/>") == []
+    for body in ("", " ", "text", "<a>", "<a/><b/>", "<a/>rest", "<a><b></a></b>", "<a>&nope;</a>", "<a b=1/>"):
+        assert R.read_documents(body) is None, body
+
+
+def test_only_repeated_bodies_move(spark):
+    at = dt.datetime(2026, 1, 2)
+    rows = [(f"r{i % 5}", "listings", 1, None, None, at, f"<r>{i % 5}</r>") for i in range(7)]
+    unique = R.unique_responses(spark.createDataFrame(rows, schemas.RESPONSES), "listings")
+    assert sorted(r.response_id for r in unique.collect()) == [f"r{i}" for i in range(5)]
+    plan = unique._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [response_id") <= 3 and "LeftAnti" in plan and "LeftSemi" in plan
+    single = R.unique_responses(spark.createDataFrame(rows[:5], schemas.RESPONSES))
+    assert "Aggregate" not in single._jdf.queryExecution().optimizedPlan().toString()

@@ -1,37 +1,26 @@
 """Parsing landed search responses into typed rows, with every failure reported.
 
-Bodies are parsed once per row by Spark's built-in ``from_xml`` (no Python in
-the loop). A body that is not well-formed lands in the corrupt-record column and
-is rejected whole; a well-formed body's documents are exploded with their
-position, and each document is either a typed row or a reject with a reason.
-News pages are HTML, not XML, so their hit count is read with regular expressions.
+Each body is parsed once, by a real XML parser on batches of rows. A body that is not well-formed
+is rejected whole; a well-formed body's documents are exploded with their position, and each
+document is either a typed row or a reject with a reason. News pages are HTML, not XML, so their
+hit count is read with regular expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ticketlens.functions import columns as C
+from ticketlens.operators.joins import BROADCAST_ROWS
 
-_NAMED = "ARRAY<STRUCT<_VALUE: STRING, _name: STRING>>"
-# One schema for both document kinds: named <str>, <float>, <date> children and <arr> lists.
-_DOCS = (
-    f"ARRAY<STRUCT<str: {_NAMED}, float: {_NAMED}, date: {_NAMED}, "
-    "arr: ARRAY<STRUCT<_name: STRING, str: ARRAY<STRING>>>>>"
-)
-# Documents stand in any number of <result> elements or directly under the root.
-DOC_SCHEMA = f"result ARRAY<STRUCT<doc: {_DOCS}>>, doc {_DOCS}, _corrupt_record STRING"
-# A comment, or a CDATA section, in which a comment's marks are plain text.
-_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
-# One root element with nothing but white space after it. The root's name closes the body and nothing before.
-_ONE_ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*)*<([\w:.-]+)(?:\s[^>]*)?(?:/>|>(?:(?!</\1\s*>).)*+</\1\s*>)\s*$"
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    # Surrounding white space is part of the value and changes how sections parse.
-    "ignoreSurroundingSpaces": "false",
-}
+# A document: the text of the first element of each "tag:name", and the <str> texts of the first <arr> of each name.
+DOCS_TYPE = "array<struct<texts: map<string, string>, lists: map<string, array<string>>>>"
 
 # Listing document elements: (tag, name attribute, output column).
 LISTING_ELEMENTS = [
@@ -55,60 +44,114 @@ REASON_NO_COUNT = "no_count"
 
 
 def has_element(doc: Column, tag: str, name: str) -> Column:
-    """The document has at least one <tag name="name"> child (an empty one counts)."""
-    return F.coalesce(F.exists(doc[tag], lambda e: e["_name"] == F.lit(name)), F.lit(False))
+    """The document has at least one <tag name="name"> element (an empty one counts)."""
+    return F.map_contains_key(doc["texts"], f"{tag}:{name}")
 
 
 def element_text(doc: Column, tag: str, name: str) -> Column:
-    """Text of the first <tag name="name"> child; '' for an empty element, NULL when absent."""
-    first = F.get(F.filter(doc[tag], lambda e: e["_name"] == F.lit(name)), 0)
-    return F.when(has_element(doc, tag, name), F.coalesce(first["_VALUE"], F.lit("")))
+    """Whole text of the first <tag name="name"> element, inner markup left out; NULL when absent."""
+    return F.try_element_at(doc["texts"], F.lit(f"{tag}:{name}"))
+
+
+def _local(element: ElementTree.Element) -> str:
+    """The element's tag without its namespace."""
+    return element.tag.rpartition("}")[2]
+
+
+def read_documents(body: str) -> list[tuple[dict[str, str], dict[str, list[str]]]] | None:
+    """All <doc> elements of a body, at any depth, as (texts, lists); None if it is not well-formed XML."""
+    try:
+        root = ElementTree.fromstring(body)
+    except ElementTree.ParseError:
+        return None
+    found = []
+    for doc in root.iter():
+        if _local(doc) == "doc":
+            texts, lists = {}, {}
+            for element in doc.iter():
+                name = element.get("name")
+                if name is None:
+                    continue
+                tag = _local(element)
+                if tag == "arr" and name not in lists:
+                    lists[name] = ["".join(item.itertext()) for item in element if _local(item) == "str"]
+                if f"{tag}:{name}" not in texts:
+                    texts[f"{tag}:{name}"] = "".join(element.itertext())
+            found.append((texts, lists))
+    return found
+
+
+def _arrow_documents(bodies: list[str | None]) -> pa.Array:
+    """The documents of each body as an Arrow array of DOCS_TYPE; null for a missing or malformed body."""
+    ends, text_ends, list_ends, item_ends = [], [0], [0], [0]
+    keys, values, names, items = [], [], [], []
+    for body in bodies:
+        docs = None if body is None else read_documents(body)
+        ends.append(None if docs is None else len(text_ends) - 1)
+        for texts, lists in docs or ():
+            keys.extend(texts)
+            values.extend(texts.values())
+            text_ends.append(len(keys))
+            for name, own in lists.items():
+                names.append(name)
+                items.extend(own)
+                item_ends.append(len(items))
+            list_ends.append(len(names))
+    ends.append(len(text_ends) - 1)
+    text, number = pa.string(), pa.int32()
+    lists = pa.ListArray.from_arrays(pa.array(item_ends, number), pa.array(items, text))
+    docs = pa.StructArray.from_arrays(
+        [
+            pa.MapArray.from_arrays(pa.array(text_ends, number), pa.array(keys, text), pa.array(values, text)),
+            pa.MapArray.from_arrays(pa.array(list_ends, number), pa.array(names, text), lists),
+        ],
+        names=["texts", "lists"],
+    )
+    return pa.ListArray.from_arrays(pa.array(ends, number), docs)
 
 
-def parse_body(body: Column) -> Column:
-    """Documents of a response body in one array; NULL for a missing or malformed body.
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """``responses`` with their documents in a column ``docs`` instead of ``body``.
 
-    The result comes out of a generator, so that Spark parses once and does not copy the parser
-    into every later filter: use it as ``F.explode(parse_body(body))``.
+    ``docs`` is NULL for a missing or malformed body, and empty for a well-formed one without documents.
     """
-    text = F.regexp_replace(body, _COMMENT, "$1")
-    parsed = F.from_xml(text, DOC_SCHEMA, XML_OPTIONS)
-
-    def documents(x: Column) -> Column:
-        nested = F.flatten(F.transform(x["result"], lambda r: F.coalesce(r["doc"], F.array())))
-        return F.when(
-            x.isNotNull() & x["_corrupt_record"].isNull() & text.rlike(_ONE_ROOT),
-            F.concat(F.coalesce(nested, F.array()), F.coalesce(x["doc"], F.array())),
-        )
+    columns = [c for c in responses.columns if c != "body"]
+    schema = responses.select(*columns).schema.add("docs", DataType.fromDDL(DOCS_TYPE))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _arrow_documents(part.column(part.num_columns - 1).to_pylist())], names=schema.names)
 
-    return F.transform(F.array(parsed), documents)
+    return responses.select(*columns, "body").mapInArrow(run, schema)
 
 
 def unique_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
     """Responses (of one kind), a repeated response_id once; repeats are exact copies.
 
-    Copies are dropped before any body is parsed, with a map-side partial
-    de-duplication, so even a response landed a huge number of times is parsed
-    once and never gathers its copies in one task; the shuffle also spreads the
-    parsing over all tasks when the landed files are few.
+    The repeated ids are found first, without any body. When they are few, only their rows are
+    shuffled to drop the copies, and all other bodies stay where they are read.
     """
     if kind is not None:
         responses = responses.where(F.col("kind") == kind)
-    return responses.dropDuplicates(["response_id"])
+    repeated = responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("response_id")
+    n = repeated.limit(BROADCAST_ROWS + 1).count()
+    if n == 0:
+        return responses
+    if n > BROADCAST_ROWS:
+        return responses.dropDuplicates(["response_id"])
+    repeated = F.broadcast(repeated)
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return responses.join(repeated, "response_id", "left_anti").unionByName(copies)
 
 
 def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
     """Distinct responses of one kind with their parsed body: failure reason, or the documents."""
-    parsed = unique_responses(responses, kind).select("*", F.explode(parse_body(F.col("body"))).alias("_docs"))
-    status = (
-        F.when(F.col("body").isNull(), F.lit(REASON_FAILED))
-        .when(F.col("_docs").isNull(), F.lit(REASON_MALFORMED))
-    )
-    return parsed.select(
-        "response_id", "kind", "event_id", "genre_id", "team", "fetched_at",
-        status.alias("failure"),
-        F.col("_docs").alias("docs"),
-    )
+    columns = ["response_id", "kind", "event_id", "genre_id", "team", "fetched_at"]
+    unique = unique_responses(responses, kind).select(*columns, F.col("body").isNull().alias("_failed"), "body")
+    failure = F.when(F.col("_failed"), REASON_FAILED).when(F.col("docs").isNull(), REASON_MALFORMED)
+    return parse_bodies(unique).select(*columns, failure.alias("failure"), "docs")
 
 
 def listing_complete(doc: Column) -> Column:
@@ -169,10 +212,7 @@ def game_complete(doc: Column) -> Column:
 
 
 def _genre_ids(doc: Column) -> Column:
-    lists = F.filter(doc["arr"], lambda a: a["_name"] == F.lit("ancestorGenreIds"))
-    first = F.get(lists, 0)
-    return F.when(F.size(F.coalesce(lists, F.array())) > 0,
-                  F.transform(F.coalesce(first["str"], F.array()), lambda s: s.try_cast("bigint")))
+    return F.transform(F.try_element_at(doc["lists"], F.lit("ancestorGenreIds")), lambda s: s.try_cast("bigint"))
 
 
 def game_rows(parsed: DataFrame) -> DataFrame:
@@ -256,15 +296,15 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     reduced to a few flags and the flags are counted per kind and date.
     """
     responses = unique_responses(responses)
-    xml_kinds = responses.where(F.col("kind").isin("listings", "games")).select(
-        "response_id", "kind", "fetched_at", "body", F.explode(parse_body(F.col("body"))).alias("docs")
+    xml_kinds = parse_bodies(
+        responses.where(F.col("kind").isin("listings", "games")).select("response_id", "kind", "fetched_at", F.col("body").isNull().alias("_failed"), "body")
     )
     docs = F.col("docs")
     well_formed = docs.isNotNull()
     xml_flags = xml_kinds.select(
         "response_id", "kind", F.to_date("fetched_at").alias("fetch_date"),
-        F.col("body").isNull().alias("failed"),
-        (F.col("body").isNotNull() & ~well_formed).alias("unusable"),
+        F.col("_failed").alias("failed"),
+        (~F.col("_failed") & ~well_formed).alias("unusable"),
         F.when(well_formed, F.coalesce(F.size(docs), F.lit(0)) == 0).alias("empty"),
         F.when(well_formed, F.coalesce(F.size(docs), F.lit(0))).alias("documents"),
     )
