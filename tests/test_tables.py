@@ -85,3 +85,12 @@ def test_partitioned_layout_prunes_dates(spark, scratch_dir):
     for path in glob.glob(os.path.join(scratch_dir, "listings_by_date", "snapshot_date=*", "*.parquet"))[:20]:
         ids = [r.event_id for r in spark.read.parquet(path).collect()]
         assert ids == sorted(ids, key=lambda v: (v is not None, v))
+
+
+def test_rows_are_numbered_across_ranges(spark, scratch_dir):
+    rows = spark.createDataFrame([(i * 7 % 501 or None,) for i in range(500)], "a int").repartition(5)
+    got = io.numbered(rows, [F.col("a").asc_nulls_first()], f"{scratch_dir}/parts")
+    ordered = sorted([r.a for r in rows.collect()], key=lambda a: (a is not None, a))
+    assert [r.a for r in got.orderBy("index").collect()] == ordered
+    assert [r["index"] for r in got.select("index").orderBy("index").collect()] == list(range(500))
+    assert io.numbered(rows.limit(0), ["a"], f"{scratch_dir}/none").count() == 0

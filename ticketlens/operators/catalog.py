@@ -112,16 +112,19 @@ def page_results(games: DataFrame, genre_id: int, start: int, rows: int) -> Data
     )
 
 
-def named_genres(genres: DataFrame, name: str) -> DataFrame:
-    """Genres whose description holds ``name`` as whole words, any case."""
-    return genres.where(F.coalesce(C.contains_phrase("description", name), F.lit(False))).select("genre_id")
+def in_genre_named(genres: DataFrame, name: str) -> Column:
+    """The game's stored ancestor list holds a genre whose description has ``name`` as whole words, any case.
+
+    The genre tree is a small table of its own, so its few matching ids become part of the filter.
+    """
+    named = genres.where(F.coalesce(C.contains_phrase("description", name), F.lit(False)))
+    ids = [F.lit(r["genre_id"]).cast("bigint") for r in named.select("genre_id").collect()]
+    return F.coalesce(F.arrays_overlap("ancestor_genre_ids", F.array(*ids).cast("array<bigint>")), F.lit(False))
 
 
 def games_in_genre_named(games: DataFrame, genres: DataFrame, name: str) -> DataFrame:
-    """Games under any genre whose name holds ``name``; an equi-join on exploded ancestor ids."""
-    ancestors = games.select("event_id", F.explode("ancestor_genre_ids").alias("genre_id"))
-    hits = ancestors.join(named_genres(genres, name), "genre_id", "left_semi").select("event_id").distinct()
-    return distinct_games(games.join(hits, "event_id", "left_semi")).select(*GAME_SUMMARY, "genre_parent")
+    """Games under any genre whose name holds ``name``."""
+    return distinct_games(games.where(in_genre_named(genres, name))).select(*GAME_SUMMARY, "genre_parent")
 
 
 def catalog_search(
@@ -134,10 +137,9 @@ def catalog_search(
     rows: int,
 ) -> DataFrame:
     """Games of a league mentioning ``team`` and not ``exclude``, one page in date order."""
-    league_games = games_in_genre_named(games, genres, league).select("event_id")
     mentions = F.coalesce(C.contains_phrase("description", team), F.lit(False))
     excluded = F.coalesce(C.contains_phrase("description", exclude), F.lit(False))
-    candidates = distinct_games(games.where(mentions & ~excluded)).join(league_games, "event_id", "left_semi")
+    candidates = distinct_games(games.where(in_genre_named(genres, league) & mentions & ~excluded))
     return page(candidates, ["event_date", "event_id"], start, rows).select(
         "position", "event_id", "description", "event_date", "venue_name"
     )
@@ -203,3 +205,30 @@ def clean_listings(listings: DataFrame) -> DataFrame:
         number.alias("section_number"),
         C.section_category(number).alias("section_category"),
     )
+
+
+def game_schedule_history(readings: DataFrame) -> DataFrame:
+    """Every version of a game that catalog fetches have shown, with the time for which it held.
+
+    ``readings`` are game documents with ``event_id``, ``fetched_at``, ``response_id`` and
+    ``doc_position``. Of several documents about a game in fetches of the same time, the one with the greatest
+    response_id, then position, counts. Equal readings in a row form one version; a return to earlier
+    values starts a new one. Documents without an event_id are left out.
+    """
+    values = ["event_date", "description", "ancestor_genre_ids"]
+    one = readings.where("event_id is not null").groupBy("event_id", "fetched_at").agg(
+        F.max_by(F.struct(*values), F.struct("response_id", "doc_position")).alias("v")
+    ).select("event_id", "fetched_at", "v.*")
+    in_time = Window.partitionBy("event_id").orderBy("fetched_at")
+    same = F.row_number().over(in_time) > 1
+    for name in values:
+        same = same & F.col(name).eqNullSafe(F.lag(name).over(in_time))
+    numbered = one.withColumn("starts", (~same).cast("bigint")).withColumn("version", F.sum("starts").over(in_time))
+    versions = numbered.groupBy("event_id", "version").agg(
+        *[F.first(name).alias(name) for name in values], F.min("fetched_at").alias("valid_from"), F.count("*").alias("readings")
+    )
+    in_order = Window.partitionBy("event_id").orderBy("version")
+    return versions.select(
+        "event_id", "version", *values, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "readings",
+        F.datediff(F.to_date("event_date"), F.to_date(F.lag("event_date").over(in_order))).cast("bigint").alias("days_moved"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
@@ -102,3 +102,52 @@ def daily_team_coverage(articles: DataFrame, teams: DataFrame, trailing_days: in
 def team_dimension(teams: DataFrame) -> DataFrame:
     """The teams the news job searches, with their league genre."""
     return teams.select("team", "league_genre_id")
+
+
+def price_coverage_panel(daily_prices: DataFrame, coverage: DataFrame, games: DataFrame) -> DataFrame:
+    """Average price per game and days out beside ``articles``, the home team's coverage on that snapshot date.
+
+    ``daily_prices`` are the roll-ups over all sections, ``coverage`` the trailing counts per team and
+    day. Rows without observations, or without a count for the home team on that day, are left out.
+    """
+    dates = games.dropDuplicates(["event_id"]).select("event_id", F.to_date("event_date").alias("_date"))
+    priced = daily_prices.where("total_observations > 0").join(dates, "event_id")
+    day = F.date_sub("_date", F.col("days_out").cast("int"))
+    counts = coverage.select(F.col("team").alias("home_team"), "day", F.col("count").alias("articles"))
+    return priced.withColumn("day", day).join(counts, ["home_team", "day"]).select("home_team", "event_id", "days_out", "articles", "overall_avg_price")
+
+
+def coverage_price_effect(panel: DataFrame) -> DataFrame:
+    """How prices move with news coverage and with days out, per home team, with a level of its own for every game.
+
+    An ordinary least-squares fit. Levels per game drop out when all columns are taken as differences
+    from their mean in the game, so each game gives a few sums and each team two equations. Without a
+    unique solution both coefficients are NULL.
+    """
+    columns = {"a": F.col("articles").cast("decimal(20,0)"), "d": F.col("days_out").cast("decimal(20,0)")}
+    price, n = F.col("overall_avg_price"), F.col("n").cast("double")
+    game = panel.groupBy("home_team", "event_id").agg(
+        F.count("*").alias("n"), F.sum(price).alias("y"),
+        *[F.sum(c).alias(k) for k, c in columns.items()],
+        *[F.sum(c * price).alias(f"{k}y") for k, c in columns.items()],
+        *[F.sum(columns[i] * columns[j]).alias(i + j) for i, j in ("aa", "ad", "dd")],
+    )
+
+    def within(i: str, j: str) -> Column:
+        """Sum of products of two columns' differences from their means in a game; exact up to the division for whole numbers."""
+        if j == "y":
+            return F.col(i + j) - F.col(i).cast("double") * F.col(j) / n
+        return (F.col(i + j) * F.col("n") - F.col(i) * F.col(j)).cast("double") / n
+
+    team = game.groupBy("home_team").agg(
+        F.count("*").alias("games"), F.sum("n").cast("bigint").alias("observations"), *[F.sum(within(*p)).alias(f"s{p}") for p in ("aa", "ad", "dd", "ay", "dy")]
+    )
+    saa, sad, sdd, say, sdy = (F.col(f"s{p}") for p in ("aa", "ad", "dd", "ay", "dy"))
+    determinant = saa * sdd - sad * sad
+    # Rounding leaves a tiny determinant where one column follows from the other.
+    unique = determinant > 1e-9 * saa * sdd
+    return team.select(
+        "home_team", "games", "observations",
+        F.when(unique, (sdd * say - sad * sdy) / determinant).alias("price_per_article"),
+        F.when(unique, (saa * sdy - sad * say) / determinant).alias("price_per_day"),
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
@@ -241,6 +241,31 @@ def tier_rule_matches(section_prices: DataFrame, tier_rules: DataFrame) -> DataF
     return prices.join(rules, cond, "inner").drop("_team_key", "_rule_team_key", "section_lo", "section_hi", "sections")
 
 
+TIERS = ("Low", "Med", "High")
+
+
+def derive_tier_rules(section_prices: DataFrame, teams: DataFrame) -> DataFrame:
+    """Seating tiers of every home team of ``teams``, from what its sections ask, in the form of the tier rules.
+
+    A team's priced sections, cheapest first by their count-weighted mean price, are cut into thirds;
+    equal prices rank by section number. Sections without a parsed number are left out. A tier
+    without sections has no rule.
+    """
+    priced = section_prices.where("section_number > 0 and count > 0").join(teams.select(F.col("team").alias("home_team")), "home_team", "left_semi")
+    means = weighted_rollup(priced, ["home_team", "section_number"])
+    # A team has some hundred sections, whatever the number of its listings.
+    of_team = Window.partitionBy("home_team")
+    rank, n = F.row_number().over(of_team.orderBy("overall_avg_price", "section_number")), F.count("*").over(of_team)
+    tier = F.when(3 * rank <= n, 0).when(3 * rank <= 2 * n, 1).otherwise(2)
+    tiers = means.select("home_team", "section_number", tier.alias("tier")).groupBy("home_team", "tier").agg(F.sort_array(F.collect_list("section_number")).alias("sections"))
+    none = F.lit(None).cast("bigint")
+    # At most three rows a team reach this one ordered window.
+    return tiers.select(
+        F.row_number().over(Window.orderBy("home_team", "tier")).alias("rule_id"), "home_team", none.alias("section_lo"), none.alias("section_hi"), "sections",
+        F.get(F.array(*map(F.lit, TIERS)), F.col("tier")).alias("section_lmh"),
+    )
+
+
 def tier_prices(section_prices: DataFrame, tier_rules: DataFrame) -> DataFrame:
     """Weighted roll-up per tier rule, game and days out, in one pass over the statistics."""
     matched = tier_rule_matches(section_prices, tier_rules)
@@ -462,8 +487,6 @@ def price_alerts(listings: DataFrame, min_drop: float = 0.2) -> DataFrame:
     Rows are reduced to the cheapest price per (game, section number, snapshot)
     first, so the window per game section holds one row per snapshot.
     """
-    from pyspark.sql import Window
-
     cheapest = (
         listings.select("event_id", C.section_number("section").alias("section_number"), "query_time",
                         C.parse_price("price").alias("_p"))

@@ -15,6 +15,7 @@ _DERIVED = {
     "weighted_price_rollup": ("section_prices", "price_curve"),
     "tier_rule_matches": ("section_prices", "tier_rule_matches"),
     "tier_prices": ("section_prices", "price_curve"),
+    "derive_tier_rules": ("section_prices", "price_curve"),
     "price_report": ("section_prices", "price_curve"),
     "venue_price_index": ("section_prices", "price_curve"),
     "price_report_by_level": ("level_prices", "category_prices"),

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators import news
+from ticketlens.operators import news, prices
 from ticketlens.sources import responses as R
 from ticketlens.sources.tables import TableSource, TableStore
 from ticketlens.streaming.landing import BATCH_COLUMN, exactly_once_writer, next_batch
@@ -47,3 +47,12 @@ def record_article_counts(spark: SparkSession, data_dir: str, store: TableStore
 def news_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """News pages whose hit count could not be read, with the reason."""
     return R.news_rejects(R.news_pages(TableSource(spark, data_dir).responses()))
+
+
+def coverage_price_effect(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """How asking prices go with the home team's news coverage; the panel behind it is stored as ``price_coverage_panel``."""
+    src = TableSource(spark, data_dir)
+    store = store or TableStore.for_new_run(spark)
+    daily = prices.weighted_price_rollup(prices.price_curve(src.listings(), src.games()))
+    panel = news.price_coverage_panel(daily, news.daily_team_coverage(src.articles(), src.teams()), src.games())
+    return news.coverage_price_effect(store.replace("price_coverage_panel", panel))

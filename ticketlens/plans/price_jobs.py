@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketlens.operators import catalog, prices
+from ticketlens.functions import columns as C
+from ticketlens.operators import catalog, forecast, prices
 from ticketlens.sources.tables import TableSource, TableStore
 
 
@@ -133,3 +135,25 @@ def venue_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.2) -> DataFrame:
     """Game sections whose cheapest price fell by at least ``min_drop`` between consecutive snapshots."""
     return prices.price_alerts(TableSource(spark, data_dir).listings(), min_drop)
+
+
+def derive_tier_rules(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Seating tiers of all teams from their prices, stored as ``derived_tier_rules``, which ``tier_prices`` can read."""
+    src = TableSource(spark, data_dir)
+    store = store or TableStore.for_new_run(spark)
+    return store.replace("derived_tier_rules", prices.derive_tier_rules(prices.price_curve(src.listings(), src.games()), src.teams()))
+
+
+def price_forecast(spark: SparkSession, data_dir: str, as_of: _dt.datetime = _dt.datetime(2026, 3, 15, 12), store: TableStore | None = None) -> DataFrame:
+    """Forecast of the section prices from ``as_of`` on, learned from those before it, beside what was asked.
+
+    Stores the forecast as ``price_forecast`` and its error, beside that of a simple forecast, as ``forecast_errors``.
+    """
+    src = TableSource(spark, data_dir)
+    store = store or TableStore.for_new_run(spark)
+    is_past = F.col("query_time") < C.wall_clock(as_of)
+    past = store.replace("past_section_prices", prices.price_curve(src.listings().where(is_past), src.games()))
+    later = prices.price_curve(src.listings().where(~is_past), src.games()).where("count > 0")
+    made = store.replace("price_forecast", forecast.predict(later, forecast.learn(past, store), store))
+    store.replace("forecast_errors", forecast.forecast_errors(made, past))
+    return made.select("event_id", "section_number", "days_out", "count", "avg_price", "predicted_price")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators.prices import distinct_games
@@ -43,15 +43,17 @@ def export_games_csv(spark: SparkSession, data_dir: str, store: TableStore | Non
     store = store or TableStore.for_new_run(spark)
     games = distinct_games(TableSource(spark, data_dir).games())
     order = [F.col("event_date").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
-    # One output file is written by one task; the numbering runs there as well.
-    rows = games.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias("index"),
-        "event_id",
-        F.date_format("event_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("event_date"),
-        "description",
-    ).orderBy("index")
+    rows = io.numbered(games.select("event_id", "event_date", "description"), order, store.path("games_in_order")).select(
+        "index", "event_id", F.date_format("event_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("event_date"), "description"
+    )
     folder = store.path("games_csv")
-    io.write_single_csv(rows, folder)
+    # Sorted by many tasks first; only the one file is written by a single task.
+    in_order = rows.orderBy("index").persist()
+    try:
+        in_order.count()
+        io.write_single_csv(in_order, folder)
+    finally:
+        in_order.unpersist()
     return io.read_csv(spark, folder, "index BIGINT, event_id BIGINT, event_date STRING, description STRING")
 
 

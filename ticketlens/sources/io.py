@@ -74,6 +74,25 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.mode("append").jdbc(url, table, properties=props)
 
 
+def numbered(df: DataFrame, order: list[Column], folder: str) -> DataFrame:
+    """``df`` with its zero-based row number under ``order`` in a column ``index``, worked out by many tasks.
+
+    Rows are sorted by range and stored once in ``folder`` (new) with their place in their range. A
+    row's number is that place plus the rows of all ranges before. Only the count of each range, as
+    many as there are shuffle partitions, reaches the driver.
+    """
+    place = F.monotonically_increasing_id()
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", F.spark_partition_id().alias("_range"), place.alias("_place"))
+    placed.write.parquet(folder)
+    stored = df.sparkSession.read.parquet(folder)
+    before, offsets = 0, {}
+    for number, n in stored.groupBy("_range").count().orderBy("_range").collect():
+        offsets[number], before = before, before + n
+    start = F.element_at(F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]), F.col("_range")) if offsets else F.lit(0)
+    # The upper bits of the place hold the range.
+    return stored.withColumn("index", (start + F.col("_place").bitwiseAND(2**33 - 1)).cast("bigint")).drop("_range", "_place")
+
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
