@@ -28,8 +28,12 @@ ORDERS = (1, 2, 3, 4, 6)  # bytes of context
 LONGEST = ORDERS[-1]
 GATES = 12
 STEPS = 33  # of the correcting table, per gate
+# Each predictor's table has 2 ** bits cells, 60 MB in all. All contexts of the corpus are counted; the
+# more there are, the more of them share cells.
+TABLE_BITS = (16, 20, 21, 22, 23)
+BLOCK_BITS = 16  # a table is made in blocks of this size
 CHUNK = 1 << 14  # n-grams that are predicted at once
-KEPT_BITS = 22  # a task remembers up to 2 ** KEPT_BITS n-grams
+KEPT_BITS = 21  # a task remembers up to 2 ** KEPT_BITS n-grams
 END = 0xFF  # stands before and after each text; UTF-8 never has it
 END_HASH = -1
 _LEARN = 0.02
@@ -118,17 +122,27 @@ def _vocabulary(docs: DataFrame, held: str) -> DataFrame:
     return parts.groupBy("h").agg(F.sum("c").alias("c"))
 
 
-def _bits(grams: np.ndarray, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each bit of the coded bytes: the bit, and its slot in each predictor's table."""
+def _contexts(grams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of the k-th table that holds each n-gram's context, and a hash of the context."""
+    context = (grams & _U64((1 << 48) - 1)) >> _U64(48 - 8 * ORDERS[k])
+    block = context % _U64(1_000_003) % _U64(1 << (TABLE_BITS[k] - BLOCK_BITS))
+    mixed = (context + _U64(k << 56)) * _U64(0x9E3779B97F4A7C15)
+    return block, mixed ^ mixed >> _U64(29)
+
+
+def _bits(grams: np.ndarray, contexts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each bit of the coded bytes: the bit, and its cell for each of the ``contexts``."""
     byte = grams >> _U64(48)
-    before = grams & _U64((1 << 48) - 1)
-    contexts = [((before >> _U64(48 - 8 * k)) + _U64(k << 56)) * _U64(0x9E3779B97F4A7C15) for k in ORDERS]
-    contexts = [c ^ c >> _U64(29) for c in contexts]
-    shifts = [_U64(65 - len(table).bit_length()) for table in tables]
     for k in range(8):
         node = ((_U64(1) << _U64(k)) | (byte >> _U64(8 - k))) * _U64(0xBF58476D1CE4E5B9)
         bit = (byte >> _U64(7 - k) & _U64(1)).astype(np.int64)
-        yield bit, [(((c + node) * _U64(0xD6E8FEB86659FD93)) >> shift).view(np.int64) for c, shift in zip(contexts, shifts, strict=True)]
+        cells = [((block << _U64(BLOCK_BITS)) + ((mixed + node) * _U64(0xD6E8FEB86659FD93) >> _U64(64 - BLOCK_BITS))).view(np.int64) for block, mixed in contexts]
+        yield bit, cells
+
+
+def _all_bits(grams: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """``_bits`` with the cells of all predictors."""
+    return _bits(grams, [_contexts(grams, k) for k in range(len(ORDERS))])
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -150,31 +164,64 @@ def _mixed(tables: list[np.ndarray], weights: np.ndarray, slots: list[np.ndarray
     return logits, gate, x
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-gram counts for each predictor's own length of context, with the block that they belong to."""
+
+    def rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = np.concatenate([b.column(0).to_numpy() for b in held]).view(_U64)
+        counts = np.concatenate([b.column(1).to_numpy() for b in held])
+        for k, order in enumerate(ORDERS):
+            short, inverse = np.unique(grams >> _U64(48 - 8 * order), return_inverse=True)
+            short <<= _U64(48 - 8 * order)
+            summed = np.bincount(inverse, weights=counts, minlength=len(short)).astype(np.int64)
+            block, _ = _contexts(short, k)
+            for at in range(0, len(short), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                columns = np.full(len(short[part]), k, dtype=np.int64), as_long(block[part]), as_long(short[part]), summed[part]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["k", "block", "g", "c"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size > 1 << 20:
+            yield from rows(held)
+            held, size = [], 0
+    if held:
+        yield from rows(held)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells of the blocks in a partition: how often each bit was 0 (lower half of a cell) and 1 (upper half).
+
+    Pairs of counts that don't fit into 16 bits each are scaled down together.
+    """
+    tables: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        grams, counts = batch.column(2).to_numpy().view(_U64), batch.column(3).to_numpy()
+        key = batch.column(0).to_numpy() << 32 | batch.column(1).to_numpy()
+        for own in np.unique(key).tolist():
+            k, number = own >> 32, own & 0xFFFFFFFF
+            table = tables.setdefault((k, number), np.zeros(2 << BLOCK_BITS))
+            rows = key == own
+            for bit, (cells,) in _bits(grams[rows], [_contexts(grams[rows], k)]):
+                np.add.at(table, (cells & (1 << BLOCK_BITS) - 1) * 2 + bit, counts[rows])
+    for (k, number), table in tables.items():
+        pairs = table.reshape(-1, 2)
+        pairs *= np.minimum(1, 0xFFFF / np.maximum(pairs.max(axis=1, keepdims=True), 1))
+        cells = np.minimum(np.ceil(pairs), 0xFFFF).astype("<u2").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([number]), pa.array([cells], pa.binary())], names=["k", "block", "cells"])
+
+
 def _context_counts(counted: DataFrame) -> list[np.ndarray]:
-    """How often each bit followed each hashed context; zeros in the lower half of a cell, ones in the upper.
+    """How often each bit followed each hashed context, as one table of cells for each predictor.
 
-    Each predictor's table has two to four slots for each distinct n-gram of its length. Pairs of
-    counts that don't fit into 16 bits each are scaled down together.
+    The executors add up the counts; only finished blocks, of a fixed size in all, reach the driver.
     """
-    found = counted.toArrow()
-    grams, counts = found.column(0).to_numpy().view(_U64), found.column(1).to_numpy().astype(np.float32)
-    del found
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order]
-    tables = []
-    for k in ORDERS:
-        distinct = 1 + int(np.count_nonzero(np.diff(grams >> _U64(48 - 8 * k))))
-        tables.append(np.zeros((1 << (2 * distinct - 1).bit_length(), 2), dtype=np.float32))
-    for at in range(0, len(grams), CHUNK):
-        for bit, slots in _bits(grams[at : at + CHUNK], tables):
-            for table, slot in zip(tables, slots, strict=True):
-                np.add.at(table.reshape(-1), slot * 2 + bit, counts[at : at + CHUNK])
-    for k, table in enumerate(tables):
-        large = np.flatnonzero(table.max(axis=1) > 0xFFFF)
-        table[large] *= 0xFFFF / table[large].max(axis=1, keepdims=True)
-        np.ceil(table, out=table)
-        np.minimum(table, 0xFFFF, out=table)
-        tables[k] = table.astype("<u2").view("<u4")[:, 0]
+    short = counted.mapInArrow(_shortened, "k bigint, block bigint, g bigint, c bigint").repartition("k", "block")
+    tables = [np.zeros(1 << bits, dtype="<u4") for bits in TABLE_BITS]
+    for k, block, cells in short.mapInArrow(_blocks, "k bigint, block bigint, cells binary").toLocalIterator():
+        tables[k][block << BLOCK_BITS : (block + 1) << BLOCK_BITS] = np.frombuffer(cells, dtype="<u4")
     return tables
 
 
@@ -193,7 +240,7 @@ def fit(texts: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
                 part = batch.slice(at, CHUNK)
                 grams, times = part.column(0).to_numpy().view(_U64), part.column(1).to_numpy()
                 seen += times.sum()
-                for bit, slots in _bits(grams, shared.value):
+                for bit, slots in _all_bits(grams):
                     logits, gate, x = _mixed(shared.value, weights, slots, bit, True)
                     wrong = (bit - _squash(x)) * times
                     size = np.maximum(np.bincount(gate, weights=times, minlength=GATES), 50)
@@ -216,7 +263,7 @@ def _predict(grams: np.ndarray, tables: list[np.ndarray], weights: np.ndarray, f
     fixed = (fixes[1] + 20 * middle) / (fixes.sum(axis=0) + 20)
     total = np.zeros(len(grams))
     for at in range(0, len(grams), CHUNK):
-        for bit, slots in _bits(grams[at : at + CHUNK], tables):
+        for bit, slots in _all_bits(grams[at : at + CHUNK]):
             _, gate, x = _mixed(tables, weights, slots, bit, False)
             near = np.clip(x, -8, 8) * 2 + 16
             low = np.minimum(near.astype(np.int64), STEPS - 2)
