@@ -1,8 +1,12 @@
 """Vector links against brute force, and archives read back."""
 
+import gzip
 import hashlib
+import os
+from pathlib import Path
 
 import numpy as np
+import pytest
 
 from ticketlens.llm import vectors, warc
 
@@ -37,3 +41,25 @@ def test_archive_round_trip(spark, tmp_path):
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
         assert (got[i].record_type, got[i].refers_to) == (("revisit", i - 1) if i in (4, 6) else ("response", None))
     assert {bytes(r.payload) for r in records.where("page_id = 3").collect()} == {fake.encode()}
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_archives_survive_another_number_of_cores(spark, tmp_path, compressed):
+    # Made-up payloads that hold the record magic.
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "concat('page ', id, 'WARC/1.1\\r\\n\\r\\n', repeat('x', 50 + id % 7)) html")
+    warc.write_archive(pages.repartition(7), str(tmp_path / "gz"))
+    folder = str(tmp_path / "gz")
+    if not compressed:
+        folder = str(tmp_path / "plain")
+        os.mkdir(folder)
+        for k, file in enumerate(sorted((tmp_path / "gz").glob("*.gz"))):
+            Path(folder, f"{k}.warc").write_bytes(gzip.decompress(file.read_bytes()))
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "3")
+        records = warc.read_archives(spark, folder)
+        spark.conf.set("spark.sql.files.minPartitionNum", "11")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        assert sorted((r.page_id, bytes(r.payload).decode()) for r in records.collect()) == sorted(tuple(r) for r in pages.select("page_id", "html").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -7,6 +7,9 @@ following these pointers from the start of the file keeps the real records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +81,31 @@ def _reached(candidates: DataFrame) -> DataFrame:
     return first.union(entered)
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts with their place ``i`` in their file; a task reads each of its files from start to end."""
+    file, n = None, 0
+    for batch in batches:
+        places = []
+        for name in batch.column(0).to_pylist():
+            file, n = name, n + 1 if name == file else 0
+            places.append(n)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], names=["file", "block", "value", "i"])
+
+
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    """What stands between two record magics: ``file``, ``block``, ``value``, and ``i`` for their order.
+
+    Every read gives the same numbers, whatever the number of cores: a compressed file is read by one
+    task, in which parts are counted from the start of the file. Plain files may be split anew for
+    each read, so if there are any, the parts are stored once.
+    """
+    raw = spark.read.option("lineSep", MAGIC).text(folder)
+    parts = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+    if all(name.endswith(".gz") for name in raw.inputFiles()):
+        return parts.mapInArrow(_numbered, "file string, block bigint, value string, i bigint")
+    return cut(parts.withColumn("i", F.monotonically_increasing_id()))
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archives in ``folder``, plain or compressed, without false ones from inside payloads.
 
@@ -85,10 +113,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex, computed from what was read). Those of
     a revisit describe its own, empty payload. Archives without records give no rows.
     """
-    raw = spark.read.option("lineSep", MAGIC).text(folder)
-    raw_parts = raw.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("i"), "value"
-    )
+    raw_parts = _parts(spark, folder)
     head = F.substring_index("value", GAP, 1)
     start = F.octet_length(head) + len(GAP)
 
@@ -119,8 +144,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     # What follows a real record up to the next one belongs to its payload.
     owned = joined.withColumn("owner", F.last(F.when(F.col("real"), F.struct("at", "whole")), ignorenulls=True).over(by_place))
     facts = ["page_id", "url", "record_type", "refers_to"]
-    # Only payloads that were cut in pieces have to be put together again. The scan deals and numbers
-    # the parts alike each time, so the pieces' texts are fetched by their numbers.
+    # Only payloads that were cut in pieces have to be put together again. The pieces' texts are fetched by their numbers.
     texts = raw_parts.select("file", "i", "value")
     cuts = cut(owned.where("not owner.whole").select("file", "i", "at", F.col("owner.at").alias("owner"), "start", "size", *facts))
     pieces = texts.join(cuts, ["file", "i"]).groupBy("file", "owner").agg(
