@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.graph import cut
+from ticketlens.llm.graph import stored
 from ticketlens.llm.words import as_long, hash_words, slices
 
 ORDERS = (1, 2, 3, 4, 6)  # bytes of context
@@ -33,7 +33,7 @@ STEPS = 33  # of the correcting table, per gate
 TABLE_BITS = (16, 20, 21, 22, 23)
 BLOCK_BITS = 16  # a table is made in blocks of this size
 CHUNK = 1 << 14  # n-grams that are predicted at once
-KEPT_BITS = 21  # a task remembers up to 2 ** KEPT_BITS n-grams
+KEPT_BITS = 22  # a task remembers up to 2 ** KEPT_BITS n-grams
 END = 0xFF  # stands before and after each text; UTF-8 never has it
 END_HASH = -1
 _LEARN = 0.02
@@ -175,10 +175,13 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short <<= _U64(48 - 8 * order)
             summed = np.bincount(inverse, weights=counts, minlength=len(short)).astype(np.int64)
             block, _ = _contexts(short, k)
-            for at in range(0, len(short), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                columns = np.full(len(short[part]), k, dtype=np.int64), as_long(block[part]), as_long(short[part]), summed[part]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["k", "block", "g", "c"])
+            order = np.argsort(block, kind="stable")
+            own, first = np.unique(block[order], return_index=True)
+            # One row for each block: sorted numbers in a row shrink much more than rows of their own.
+            packed = [[values[part].tobytes() for part in np.split(order, first[1:])] for values in (short, summed)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(own), k)), pa.array(as_long(own)), *(pa.array(p, pa.binary()) for p in packed)], names=["k", "block", "g", "c"]
+            )
 
     held, size = [], 0
     for batch in batches:
@@ -198,14 +201,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     tables: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        grams, counts = batch.column(2).to_numpy().view(_U64), batch.column(3).to_numpy()
-        key = batch.column(0).to_numpy() << 32 | batch.column(1).to_numpy()
-        for own in np.unique(key).tolist():
-            k, number = own >> 32, own & 0xFFFFFFFF
+        for k, number, g, c in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             table = tables.setdefault((k, number), np.zeros(2 << BLOCK_BITS))
-            rows = key == own
-            for bit, (cells,) in _bits(grams[rows], [_contexts(grams[rows], k)]):
-                np.add.at(table, (cells & (1 << BLOCK_BITS) - 1) * 2 + bit, counts[rows])
+            grams, counts = np.frombuffer(g, dtype=_U64), np.frombuffer(c, dtype=np.int64)
+            for bit, (cells,) in _bits(grams, [_contexts(grams, k)]):
+                np.add.at(table, (cells & (1 << BLOCK_BITS) - 1) * 2 + bit, counts)
     for (k, number), table in tables.items():
         pairs = table.reshape(-1, 2)
         pairs *= np.minimum(1, 0xFFFF / np.maximum(pairs.max(axis=1, keepdims=True), 1))
@@ -218,7 +218,7 @@ def _context_counts(counted: DataFrame) -> list[np.ndarray]:
 
     The executors add up the counts; only finished blocks, of a fixed size in all, reach the driver.
     """
-    short = counted.mapInArrow(_shortened, "k bigint, block bigint, g bigint, c bigint").repartition("k", "block")
+    short = counted.mapInArrow(_shortened, "k bigint, block bigint, g binary, c binary").repartition("k", "block")
     tables = [np.zeros(1 << bits, dtype="<u4") for bits in TABLE_BITS]
     for k, block, cells in short.mapInArrow(_blocks, "k bigint, block bigint, cells binary").toLocalIterator():
         tables[k][block << BLOCK_BITS : (block + 1) << BLOCK_BITS] = np.frombuffer(cells, dtype="<u4")
@@ -227,7 +227,7 @@ def _context_counts(counted: DataFrame) -> list[np.ndarray]:
 
 def fit(texts: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
     """Context tables (sent to the executors once), mixing weights and the correcting table, learned from all running text."""
-    counted = cut(_gram_counts(texts))
+    counted = stored(_gram_counts(texts))
     shared = texts.sparkSession.sparkContext.broadcast(_context_counts(counted))
     cells = GATES * len(ORDERS)
 
@@ -332,7 +332,7 @@ def score_texts(docs: DataFrame, held: str) -> DataFrame:
     ``score`` (log10 probability of the text's bytes and end mark under the mixed model) and
     ``bits_per_byte`` (the same in bits, per byte of text; null for empty texts).
     """
-    vocabulary = cut(_vocabulary(docs, held))
+    vocabulary = stored(_vocabulary(docs, held))
     totals = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     base = F.log10((F.col("c") + 1) / F.lit(float(totals.n + totals.v + 1)))
     tokens = _coded(docs, docs.where(f"not ({held})")).join(vocabulary, "h")
