@@ -28,10 +28,11 @@ ORDERS = (1, 2, 3, 4, 6)  # bytes of context
 LONGEST = ORDERS[-1]
 GATES = 12
 STEPS = 33  # of the correcting table, per gate
-# Each predictor's table has 2 ** bits cells, 60 MB in all. All contexts of the corpus are counted; the
+# Each predictor's table has 2 ** bits cells, 45 MB in all. All contexts of the corpus are counted; the
 # more there are, the more of them share cells.
-TABLE_BITS = (16, 20, 21, 22, 23)
+TABLE_BITS = (16, 20, 21, 22, 22)
 BLOCK_BITS = 16  # a table is made in blocks of this size
+RUN_BYTES = 500_000  # of texts that a task takes together
 CHUNK = 1 << 14  # n-grams that are predicted at once
 KEPT_BITS = 22  # a task remembers up to 2 ** KEPT_BITS n-grams
 END = 0xFF  # stands before and after each text; UTF-8 never has it
@@ -87,7 +88,7 @@ def _gram_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _Memory()
         for batch in batches:
-            for _, _, data, bounds in slices(batch.column(0)):
+            for _, _, data, bounds in slices(batch.column(0), RUN_BYTES):
                 grams, _ = _grams(data, bounds)
                 places, kept = memory.find(grams)
                 np.add.at(memory.values, places[kept], 1.0)
@@ -187,7 +188,7 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         size += len(batch)
-        if size > 1 << 20:
+        if size > 1 << 19:
             yield from rows(held)
             held, size = [], 0
     if held:
@@ -299,7 +300,7 @@ def _coded(docs: DataFrame, texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _Memory()
         for batch in batches:
-            for at, to, data, bounds in slices(batch.column(1)):
+            for at, to, data, bounds in slices(batch.column(1), RUN_BYTES):
                 whole = pa.StructArray.from_arrays([pa.array(scores(data, bounds, memory)), pa.array(np.diff(bounds))], names=["score", "n_bytes"])
                 words = hash_words(data, bounds)
                 n = to - at

@@ -85,8 +85,8 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(first, hashes, start, end, low)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string array into runs of about ``SLICE_BYTES``; nulls count as empty.
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string array into runs of about ``size`` bytes; nulls count as empty.
 
     Yields (first row, row after the last, bytes, bounds). A longer text is a run of its own.
     """
@@ -96,7 +96,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     raw = np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         to = min(to, len(texts))
         yield at, to, raw[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
