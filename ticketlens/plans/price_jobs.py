@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
-from ticketlens.operators import catalog, forecast, prices
+from ticketlens.operators import catalog, forecast, prices, resale
 from ticketlens.sources.tables import TableSource, TableStore
 
 
@@ -157,3 +157,15 @@ def price_forecast(spark: SparkSession, data_dir: str, as_of: _dt.datetime = _dt
     made = store.replace("price_forecast", forecast.predict(later, forecast.learn(past, store), store))
     store.replace("forecast_errors", forecast.forecast_errors(made, past))
     return made.select("event_id", "section_number", "days_out", "count", "avg_price", "predicted_price")
+
+
+def estimated_seat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats offered and probably sold per game and days before it."""
+    src = TableSource(spark, data_dir)
+    return resale.estimated_seat_sales(src.listings(), src.games())
+
+
+def visiting_team_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer each visiting team makes a game than comparable visitors."""
+    src = TableSource(spark, data_dir)
+    return resale.visiting_team_price_effect(prices.weighted_price_rollup(prices.price_curve(src.listings(), src.games())), src.teams())
