@@ -28,13 +28,13 @@ ORDERS = (1, 2, 3, 4, 6)  # bytes of context
 LONGEST = ORDERS[-1]
 GATES = 12
 STEPS = 33  # of the correcting table, per gate
-# Each predictor's table has 2 ** bits cells, 45 MB in all. All contexts of the corpus are counted; the
+# Each predictor's table has 2 ** bits cells, 40 MB in all. All contexts of the corpus are counted; the
 # more there are, the more of them share cells.
-TABLE_BITS = (16, 20, 21, 22, 22)
+TABLE_BITS = (16, 19, 20, 22, 22)
 BLOCK_BITS = 16  # a table is made in blocks of this size
-RUN_BYTES = 500_000  # of texts that a task takes together
+RUN_BYTES = 250_000  # of texts that a task takes together
 CHUNK = 1 << 14  # n-grams that are predicted at once
-KEPT_BITS = 22  # a task remembers up to 2 ** KEPT_BITS n-grams
+KEPT_BITS = 21  # a task remembers up to 2 ** KEPT_BITS n-grams
 END = 0xFF  # stands before and after each text; UTF-8 never has it
 END_HASH = -1
 _LEARN = 0.02
@@ -221,7 +221,7 @@ def _context_counts(counted: DataFrame) -> list[np.ndarray]:
     """
     short = counted.mapInArrow(_shortened, "k bigint, block bigint, g binary, c binary").repartition("k", "block")
     tables = [np.zeros(1 << bits, dtype="<u4") for bits in TABLE_BITS]
-    for k, block, cells in short.mapInArrow(_blocks, "k bigint, block bigint, cells binary").toLocalIterator():
+    for k, block, cells in short.mapInArrow(_blocks, "k bigint, block bigint, cells binary").collect():
         tables[k][block << BLOCK_BITS : (block + 1) << BLOCK_BITS] = np.frombuffer(cells, dtype="<u4")
     return tables
 
