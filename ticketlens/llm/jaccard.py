@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.graph import components, cut
@@ -24,6 +24,9 @@ BLOOM_BITS = 1 << 26
 
 _SKETCH = ("s0", "s1", "s2", "s3")
 
+# A token is stored with so many of its document's tokens before it, in the order of their numbers.
+_BEFORE = 4
+
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
     """Lower bounds of size classes; similar sets are in one class or in neighbouring ones."""
@@ -169,7 +172,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # First link each group to the most central one that it shares a token with.
     central = tokens.groupBy("id").agg(F.sum("df").alias("weight"))
     facts = central.join(signed.select("id", "n", *_SKETCH), "id")
-    tokens = cut(tokens.select("id", "token").join(facts, "id"))
+    by_token = Window.partitionBy("id").orderBy("token")
+    before = F.array_compact(F.array(*[F.lag("token", k + 1).over(by_token) for k in range(_BEFORE)])).alias("before")
+    tokens = cut(tokens.select("id", "token").join(facts, "id").select("*", before))
     hub = tokens.groupBy("token").agg(F.max(F.struct("weight", "id", "n", *_SKETCH)).alias("hub")).select("token", "hub.*")
 
     a, b = tokens.alias("a"), hub.alias("b")
@@ -192,7 +197,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     open_tokens = joined.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
     rest = cut(joined.join(open_tokens, "token", "left_semi"))
     apart = F.col("a.component") != F.col("b.component")
-    pairs = rest.alias("a").join(rest.alias("b"), condition() & apart & (x < y)).select(x.alias("a"), y.alias("b"))
+    # Two documents that share a token before this one meet there.
+    first = ~F.arrays_overlap("a.before", "b.before")
+    pairs = rest.alias("a").join(rest.alias("b"), condition() & apart & (x < y) & first).select(x.alias("a"), y.alias("b"))
     links = links.union(_verify(docs, pairs, size, percent))
 
     found = components(links)
