@@ -49,6 +49,27 @@ def test_near_duplicates(spark, texts):
     assert jaccard.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_long_texts_at_the_limit(spark):
+    rng = random.Random(8)
+    texts = []
+    for n, edits in ((400, (7, 11)), (2000, (42, 47)), (6000, (130, 137))):
+        base = [f"{n}-{k}" for k in range(n)]
+        for e in range(*edits):
+            copy = list(base)
+            for at in rng.sample(range(0, n, 5), e):
+                copy[at] = f"new{rng.random()}"
+            texts.append(" ".join(copy))
+        texts.append(" ".join(base))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    lowest = list(range(len(sets)))
+    for _ in sets:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert len(set(lowest)) > 3
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(lowest))
+
+
 def test_quality_measures(spark, texts):
     docs = table(spark, texts)
     for r in quality.judge(docs, docs.where("doc_id % 2 = 0")).select("doc.doc_id", "n_words", "n_repeat_words", "n_dup_lines", "base_failed").collect():

@@ -1,11 +1,13 @@
 """Near-duplicate documents by exact set similarity of their word shingles.
 
-A grouped prefix join. Each document's shingle set is dealt into blocks by hash; a block and its
-content form one token. Two similar sets differ in at most D shingles, so at least all but D of
-their tokens agree, and a prefix of D + 1 tokens under one global order must share a token. The
+A grouped prefix join. Each document's shingle set is cut into parts by hash, more for larger sets.
+If two sets differ in few shingles, then at least one part differs in no more than its share D of them.
+A part's shingles are dealt into blocks; a block and its content form one token. At least all but D of
+that part's tokens agree, and a prefix of D + 1 tokens under one global order must share a token. The
 order puts tokens of many shingles first: a passage that many documents quote rarely fills such a
-token, so it does not pair them. Documents with equal sets form one group and are joined once;
-group pairs are filtered by size and by a bit sketch, and the pairs left are verified on whole texts.
+token, so it does not pair them. Documents with equal sets form one group and are joined once; group
+pairs are filtered by size and by a bit sketch of the part, which stays as sharp for long texts as for
+short ones, and the pairs left are verified on whole texts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from ticketlens.llm.graph import components, cut
 from ticketlens.llm.words import as_long, hash_words, mix, ngram_sets, slices
 
 BLOOM_BITS = 1 << 26
+PART_DIFFERENCES = 32  # shingles that a part of two similar sets may differ in, up to twice as many
 
 _SKETCH = ("s0", "s1", "s2", "s3")
 
@@ -41,29 +44,53 @@ def _segment_sums(values: np.ndarray, segment: np.ndarray, n: int) -> np.ndarray
     return out
 
 
-def _tokens(text: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix tokens as (text index, token), for each set's own size class and the one below."""
+def _parts(text: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int) -> pa.ListArray:
+    """The parts of each text's set with their prefix tokens, for its own size class and the one below."""
     bounds = size_classes(percent, int(size.max(initial=1)))
     own = np.searchsorted(bounds, size, side="right") - 1
-    found = []
-    for level in (own, own - 1):
+    parts, tokens = [], []
+    for side, level in enumerate((own, own - 1)):
         # The smaller of two similar sets is in this class; they differ in at most this many shingles.
         differ = np.where((size > 0) & (level >= 0), (bounds[level + 1] - 1) * (100 - percent) // percent, 0)
-        blocks = np.where(differ > 0, differ + 1 + (differ + 4) // 4, 0)
+        cuts = np.where(differ > 0, np.maximum(differ // PART_DIFFERENCES, 1), 0)
+        most = differ // np.maximum(cuts, 1)  # in the part that differs least
+        width = most + 1 + (most + 4) // 4
+        blocks = cuts * width
         base = np.cumsum(blocks) - blocks
         use = blocks[text] > 0
         t, v = text[use], value[use]
-        block = base[t] + ((v >> np.uint64(32)) * blocks[t].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        block = ((v >> np.uint64(32)) * blocks[t].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        part = (np.cumsum(cuts) - cuts)[t] + block // width[t]
         total = int(blocks.sum())
-        content = _segment_sums(mix(v), block, total)
-        filled = _segment_sums(np.ones(len(v), dtype=np.int64), block, total)
+        content = _segment_sums(mix(v), base[t] + block, total)
+        filled = _segment_sums(np.ones(len(v), dtype=np.int64), base[t] + block, total)
+
         owner = np.repeat(np.arange(len(size)), blocks)
         number = np.arange(total) - base[owner]
-        order = np.lexsort((number, -filled, owner))
-        chosen = order[np.arange(total) - base[owner] <= differ[owner]]
+        order = np.lexsort((number, -filled, number // width[owner], owner))
+        chosen = order[number % width[owner] <= most[owner]]
         place = (level[owner[chosen]].astype(np.uint64) << np.uint64(32)) + number[chosen].astype(np.uint64)
-        found.append((owner[chosen], mix(content[chosen] + mix(place + np.uint64(1)))))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        tokens.append(mix(content[chosen] + mix(place + np.uint64(1))))
+
+        owner = np.repeat(np.arange(len(size)), cuts)
+        number = np.arange(len(owner)) - (np.cumsum(cuts) - cuts)[owner]
+        sketch = [_parities(v, part, k, len(owner)) for k in range(len(_SKETCH))]
+        parts.append(np.stack([owner, 2 * number + side, cuts[owner], most[owner] + 1, *sketch]))
+    parts = np.concatenate(parts, axis=1)
+    tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(parts[3])).astype(np.int32)), pa.array(as_long(np.concatenate(tokens))))
+    rows = pa.StructArray.from_arrays([*(pa.array(parts[k]) for k in (1, 2, 4, 5, 6, 7)), tokens], names=["part", "cuts", *_SKETCH, "tokens"])
+    ends = np.append(0, np.cumsum(np.bincount(parts[0], minlength=len(size)))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), rows.take(pa.array(np.argsort(parts[0], kind="stable"))))
+
+
+def _parities(value: np.ndarray, part: np.ndarray, k: int, n: int) -> np.ndarray:
+    """Word ``k`` of each part's sketch: for each bit, whether an odd number of shingles falls on it."""
+    out = np.zeros(n, dtype=np.uint64)
+    if len(part):
+        bit = np.where(value >> np.uint64(6) & np.uint64(3) == k, np.uint64(1) << (value & np.uint64(63)), np.uint64(0))
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        out[part[first]] = np.bitwise_xor.reduceat(bit, first)
+    return as_long(out)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -72,27 +99,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
             text, value = ngram_sets(hash_words(data, bounds), size)
             n = to - at
             counts = np.bincount(text, minlength=n)
-            sketch = []
-            for k in range(4):
-                bit = np.where(value >> np.uint64(6) & np.uint64(3) == k, np.uint64(1) << (value & np.uint64(63)), np.uint64(0))
-                column = np.zeros(n, dtype=np.uint64)
-                if len(text):
-                    first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-                    column[text[first]] = np.bitwise_xor.reduceat(bit, first)
-                sketch.append(pa.array(as_long(column)))
-            owner, token = _tokens(text, value, counts, percent)
-            order = np.argsort(owner, kind="stable")
-            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(at, n),
                     pa.array(counts.astype(np.int64)),
                     pa.array(as_long(_segment_sums(mix(value), text, n))),
                     pa.array(as_long(_segment_sums(mix(value ^ np.uint64(0x5BD1E995)), text, n))),
-                    *sketch,
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(as_long(token[order]))),
+                    _parts(text, value, counts, percent),
                 ],
-                names=["id", "n", "d1", "d2", *_SKETCH, "tokens"],
+                names=["id", "n", "d1", "d2", "parts"],
             )
 
 
@@ -156,20 +171,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     doc_id that links reach, itself included. Sets are compared by 64-bit shingle hashes.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    schema = "id bigint, n bigint, d1 bigint, d2 bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, tokens array<bigint>"
+    schema = "id bigint, n bigint, d1 bigint, d2 bigint, parts array<struct<part: bigint, cuts: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint, tokens: array<bigint>>>"
     signed = cut(docs.mapInArrow(lambda batches: _signatures(batches, size, percent), schema))
     groups = signed.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("rep"))
     members = cut(signed.select("id", "n", "d1", "d2").join(groups, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("rep", "id").alias("rep")))
     reps = members.where("id = rep").select("id")
     # Counting reads ``id`` too, so that it and the join share one shuffle of the tokens.
-    tokens = signed.join(reps, "id", "left_semi").select("id", F.explode("tokens").alias("token")).repartition("token")
+    parts = signed.select("id", "n", F.inline("parts"))
+    tokens = parts.join(reps, "id", "left_semi").select("id", "part", F.explode("tokens").alias("token")).repartition("token")
     shared = tokens.groupBy("token").agg(F.count("id").alias("df")).where("df > 1")
     tokens = cut(tokens.join(shared, "token"))
 
     # First link each group to the most central one that it shares a token with.
     central = tokens.groupBy("id").agg(F.sum("df").alias("weight"))
-    facts = central.join(signed.select("id", "n", *_SKETCH), "id")
-    tokens = cut(tokens.select("id", "token").join(facts, "id"))
+    facts = central.join(parts.drop("tokens"), "id")
+    tokens = cut(tokens.select("id", "part", "token").join(facts, ["id", "part"]).drop("part"))
     hub = tokens.groupBy("token").agg(F.max(F.struct("weight", "id", "n", *_SKETCH)).alias("hub")).select("token", "hub.*")
 
     a, b = tokens.alias("a"), hub.alias("b")
@@ -182,7 +198,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return (
             (F.col("a.token") == F.col("b.token"))
             & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
+            & ((100 + percent) * apart * F.col("a.cuts") <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
         )
 
     links = _verify(docs, a.join(b, condition() & (x != y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")), size, percent)
