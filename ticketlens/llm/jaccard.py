@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.graph import components, cut
+from ticketlens.llm.graph import components, cut, stored
 from ticketlens.llm.words import as_long, hash_words, mix, ngram_sets, slices
 
 BLOOM_BITS = 1 << 26
 PART_DIFFERENCES = 32  # shingles that a part of two similar sets may differ in, up to twice as many
+PART_NAMES = 1 << 12
 
 _SKETCH = ("s0", "s1", "s2", "s3")
 
@@ -49,7 +50,7 @@ def _parts(text: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int)
     bounds = size_classes(percent, int(size.max(initial=1)))
     own = np.searchsorted(bounds, size, side="right") - 1
     parts, tokens = [], []
-    for side, level in enumerate((own, own - 1)):
+    for level in (own, own - 1):
         # The smaller of two similar sets is in this class; they differ in at most this many shingles.
         differ = np.where((size > 0) & (level >= 0), (bounds[level + 1] - 1) * (100 - percent) // percent, 0)
         cuts = np.where(differ > 0, np.maximum(differ // PART_DIFFERENCES, 1), 0)
@@ -70,12 +71,15 @@ def _parts(text: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int)
         order = np.lexsort((number, -filled, number // width[owner], owner))
         chosen = order[number % width[owner] <= most[owner]]
         place = (level[owner[chosen]].astype(np.uint64) << np.uint64(32)) + number[chosen].astype(np.uint64)
-        tokens.append(mix(content[chosen] + mix(place + np.uint64(1))))
+        # The last bits name the part. Should parts share a name, a token meets more sketches, never fewer.
+        name = 2 * (number // width[owner]) + level[owner] % 2 & PART_NAMES - 1
+        token = mix(content[chosen] + mix(place + np.uint64(1)))
+        tokens.append(token & ~np.uint64(PART_NAMES - 1) | name[chosen].astype(np.uint64))
 
         owner = np.repeat(np.arange(len(size)), cuts)
         number = np.arange(len(owner)) - (np.cumsum(cuts) - cuts)[owner]
         sketch = [_parities(v, part, k, len(owner)) for k in range(len(_SKETCH))]
-        parts.append(np.stack([owner, 2 * number + side, cuts[owner], most[owner] + 1, *sketch]))
+        parts.append(np.stack([owner, 2 * number + level[owner] % 2 & PART_NAMES - 1, cuts[owner], most[owner] + 1, *sketch]))
     parts = np.concatenate(parts, axis=1)
     tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(parts[3])).astype(np.int32)), pa.array(as_long(np.concatenate(tokens))))
     rows = pa.StructArray.from_arrays([*(pa.array(parts[k]) for k in (1, 2, 4, 5, 6, 7)), tokens], names=["part", "cuts", *_SKETCH, "tokens"])
@@ -172,20 +176,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     schema = "id bigint, n bigint, d1 bigint, d2 bigint, parts array<struct<part: bigint, cuts: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint, tokens: array<bigint>>>"
-    signed = cut(docs.mapInArrow(lambda batches: _signatures(batches, size, percent), schema))
+    signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, size, percent), schema))
     groups = signed.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("rep"))
     members = cut(signed.select("id", "n", "d1", "d2").join(groups, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("rep", "id").alias("rep")))
     reps = members.where("id = rep").select("id")
     # Counting reads ``id`` too, so that it and the join share one shuffle of the tokens.
     parts = signed.select("id", "n", F.inline("parts"))
-    tokens = parts.join(reps, "id", "left_semi").select("id", "part", F.explode("tokens").alias("token")).repartition("token")
+    tokens = parts.join(reps, "id", "left_semi").select("id", F.explode("tokens").alias("token")).repartition("token")
     shared = tokens.groupBy("token").agg(F.count("id").alias("df")).where("df > 1")
     tokens = cut(tokens.join(shared, "token"))
 
     # First link each group to the most central one that it shares a token with.
     central = tokens.groupBy("id").agg(F.sum("df").alias("weight"))
     facts = central.join(parts.drop("tokens"), "id")
-    tokens = cut(tokens.select("id", "part", "token").join(facts, ["id", "part"]).drop("part"))
+    part = F.col("token").bitwiseAND(PART_NAMES - 1).alias("part")
+    tokens = stored(tokens.select("id", part, "token").join(facts, ["id", "part"]).drop("part"))
     hub = tokens.groupBy("token").agg(F.max(F.struct("weight", "id", "n", *_SKETCH)).alias("hub")).select("token", "hub.*")
 
     a, b = tokens.alias("a"), hub.alias("b")
