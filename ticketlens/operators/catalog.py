@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import columns as C
-from ticketlens.operators.joins import spread_join
+from ticketlens.operators.joins import BROADCAST_SHORT_ROWS, spread_join
 from ticketlens.operators.prices import distinct_games
 from ticketlens.sources.tables import TableStore
 
@@ -83,7 +83,7 @@ def listings_for_games(listings: DataFrame, selected_games: DataFrame) -> DataFr
     to its keys, and a hot game's rows are spread over several tasks.
     """
     keys = selected_games.select("event_id").distinct()
-    return spread_join(listings, keys, ["event_id"], "left_semi").select(*listings.columns)
+    return spread_join(listings, keys, ["event_id"], "left_semi", broadcast_rows=BROADCAST_SHORT_ROWS).select(*listings.columns)
 
 
 def selected_upcoming_games(games: DataFrame, as_of: _dt.datetime | str, genre_id: int) -> DataFrame:
