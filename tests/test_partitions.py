@@ -1,10 +1,13 @@
 """Large listing tables are dealt out once, to more tasks when there are more rows."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import data_dir
 from tests.test_plans import plan_text
-from ticketlens.operators import partitions, resale
+from ticketlens.operators import partitions, quality, resale
+from ticketlens.sources import schemas
 from ticketlens.sources.tables import TableSource
 
 
@@ -17,3 +20,24 @@ def test_seats_are_dealt_out_once(spark, small_tasks):
     src = TableSource(spark, data_dir("odd"))
     text = plan_text(resale.estimated_seat_sales(src.listings(), src.games()))
     assert [line for line in text.splitlines() if "hashpartitioning" in line and "seat#" in line] == []
+
+
+@pytest.mark.parametrize("job", [
+    quality.listing_price_changes,
+], ids=lambda job: job.__name__)
+def test_listings_are_dealt_out_before_they_are_grouped(spark, job):
+    text = plan_text(job(TableSource(spark, data_dir("odd")).listings()))
+    shuffles = [line for line in text.splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
+def followed(spark):
+    """One seat in three snapshots, with repeats and an unknown price; made up for the tests."""
+    asked = [(1, "30"), (1, "20.5"), (1, "N/A"), (2, None), (3, "25"), (3, "25"), (3, "n/a")]
+    rows = [(i, 7, price, dt.datetime(2026, 3, day), "A", "1", "Lower 101", "Lower") for i, (day, price) in enumerate(asked)]
+    return spark.createDataFrame(rows, schemas.LISTINGS).repartition(3)
+
+
+def test_price_changes_by_hand(spark):
+    got = quality.listing_price_changes(followed(spark)).collect()
+    assert [(r["previous_time"].day, r["query_time"].day, r["previous_price"], r["price"], r["change"]) for r in got] == [(1, 3, 20.5, 25.0, 4.5)]
