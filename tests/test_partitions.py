@@ -24,6 +24,7 @@ def test_seats_are_dealt_out_once(spark, small_tasks):
 
 @pytest.mark.parametrize("job", [
     quality.listing_price_changes,
+    quality.listing_lifespans,
 ], ids=lambda job: job.__name__)
 def test_listings_are_dealt_out_before_they_are_grouped(spark, job):
     text = plan_text(job(TableSource(spark, data_dir("odd")).listings()))
@@ -41,3 +42,8 @@ def followed(spark):
 def test_price_changes_by_hand(spark):
     got = quality.listing_price_changes(followed(spark)).collect()
     assert [(r["previous_time"].day, r["query_time"].day, r["previous_price"], r["price"], r["change"]) for r in got] == [(1, 3, 20.5, 25.0, 4.5)]
+
+
+def test_lifespans_by_hand(spark):
+    (r,) = quality.listing_lifespans(followed(spark)).collect()
+    assert (r["rows"], r["snapshots"], r["first_seen"].day, r["last_seen"].day, r["first_price"], r["last_price"]) == (7, 3, 1, 3, 20.5, 25.0)
