@@ -24,6 +24,7 @@ def test_seats_are_dealt_out_once(spark, small_tasks):
 
 @pytest.mark.parametrize("job", [
     quality.listing_price_changes,
+    quality.dedupe_rows,
     quality.listing_lifespans,
 ], ids=lambda job: job.__name__)
 def test_listings_are_dealt_out_before_they_are_grouped(spark, job):
