@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.test_plans import plan_text
-from ticketlens.operators import partitions, quality, resale
+from ticketlens.operators import partitions, prices, quality, resale
 from ticketlens.sources import schemas
 from ticketlens.sources.tables import TableSource
 
@@ -26,6 +26,7 @@ def test_seats_are_dealt_out_once(spark, small_tasks):
     quality.listing_price_changes,
     quality.dedupe_rows,
     quality.listing_lifespans,
+    prices.raw_section_prices,
 ], ids=lambda job: job.__name__)
 def test_listings_are_dealt_out_before_they_are_grouped(spark, job):
     text = plan_text(job(TableSource(spark, data_dir("odd")).listings()))
