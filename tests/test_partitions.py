@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.test_plans import plan_text
 from ticketlens.operators import partitions, prices, quality, resale
+from ticketlens.plans import table_jobs
 from ticketlens.sources import schemas
 from ticketlens.sources.tables import TableSource
 
@@ -22,6 +23,13 @@ def test_seats_are_dealt_out_once(spark, small_tasks):
     assert [line for line in text.splitlines() if "hashpartitioning" in line and "seat#" in line] == []
 
 
+def test_scan_has_more_ranges_for_more_rows(spark, small_tasks):
+    rows = TableSource(spark, data_dir("sf0.001")).listings().count()
+    scan = table_jobs.table_scan(spark, data_dir("sf0.001"))
+    assert scan.rdd.getNumPartitions() > max(8, rows // 100)
+    assert scan.count() == rows
+
+
 @pytest.mark.parametrize("job", [
     quality.listing_price_changes,
     quality.dedupe_rows,

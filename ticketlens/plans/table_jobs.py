@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.operators.partitions import task_count
 from ticketlens.operators.prices import distinct_games
 from ticketlens.sources import io
 from ticketlens.sources.tables import TableSource, TableStore
@@ -24,17 +25,17 @@ def table_replace(spark: SparkSession, data_dir: str, target: str = "game_catalo
     return store.replace(target, distinct_games(TableSource(spark, data_dir).games()))
 
 
-def table_scan(spark: SparkSession, data_dir: str, num_partitions: int = 8,
+def table_scan(spark: SparkSession, data_dir: str, num_partitions: int | None = None,
                lower: int | None = None, upper: int | None = None) -> DataFrame:
     """Read the whole listing table split into ranges of event_id.
 
-    Without bounds, one scan deals the rows out by ranges of similar size, and a game with many
-    listings is split further by snapshot. With both bounds, for a table whose files are clustered
+    Without bounds, one scan deals the rows out by ranges of similar size, by default as many as the
+    table's size needs, and a game with many listings is split further by snapshot. With both bounds, for a table whose files are clustered
     by event_id, each range is a scan of its own; rows outside the bounds are still read."""
     src = TableSource(spark, data_dir)
     if lower is None or upper is None:
-        return src.listings().repartitionByRange(num_partitions, "event_id", "query_time", "row_index")
-    return io.range_split_scan(src.listings, "event_id", lower, upper, num_partitions)
+        return src.listings().repartitionByRange(num_partitions or task_count(src.listings()), "event_id", "query_time", "row_index")
+    return io.range_split_scan(src.listings, "event_id", lower, upper, num_partitions or 8)
 
 
 def export_games_csv(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
