@@ -31,6 +31,7 @@ def test_scan_has_more_ranges_for_more_rows(spark, small_tasks):
 
 
 @pytest.mark.parametrize("job", [
+    quality.listing_quality_report,
     quality.listing_price_changes,
     quality.dedupe_rows,
     quality.listing_lifespans,
